@@ -18,6 +18,8 @@ from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 
 REVISED_MEASURES = ("max_rain", "mean_rain", "sum_rain", "inundation_pct", "Population_affected_Total")
 REVISION_COLUMNS = ("revision_id", "revised_at", "source", *REVISED_MEASURES)
+# Struct field order that makes max() pick the newest: revised_at, then revision_id.
+WINNER_ORDER = ("revised_at", "revision_id", "source", *REVISED_MEASURES)
 
 
 def dated_revisions(revisions: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -29,7 +31,7 @@ def dated_revisions(revisions: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Dat
 def latest_revisions(revisions: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The winning revision per circle-month, its columns as received."""
     rev = dated_revisions(revisions, spec)
-    winner = F.max(F.struct(*[F.col(c) for c in REVISION_COLUMNS])).alias("_w")
+    winner = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("_w")
     return (rev.groupBy(spec.entity, spec.date).agg(winner)
             .select(spec.entity, spec.date, *[F.col(f"_w.{c}").alias(c) for c in REVISION_COLUMNS]))
 

@@ -97,12 +97,15 @@ def _matched(spark, d):
     return eval_ops.match_scores(_forecasts(spark, d), _clean(spark, d), SPEC)
 
 
-def _paths(spark, name, d=None):
-    """Stage folders of one job; a separate set per input folder."""
-    if d is None:
-        return monthly.StagePaths(workspace(spark, "jobs", name))
+def _paths(spark, name, d):
+    """Stage folders of one job for one input folder, private to this application.
+
+    Within one application a job reruns in place (overwriting, or resuming
+    its streams); another application starts from empty folders.
+    """
     tag = hashlib.sha1(d.encode("utf-8")).hexdigest()[:10]
-    return monthly.StagePaths(workspace(spark, "jobs", tag, name))
+    app = spark.sparkContext.applicationId
+    return monthly.StagePaths(workspace(spark, "runs", app, tag, name))
 
 
 _CYCLES: dict = {}

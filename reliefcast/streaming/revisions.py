@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefcast.functions.scalars import period_key, period_start
-from reliefcast.operators.revisions import REVISION_COLUMNS
+from reliefcast.operators.revisions import REVISION_COLUMNS, WINNER_ORDER
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 from reliefcast.streaming.sink import parquet_stream, upsert_by_month
 
@@ -26,7 +26,7 @@ OUTPUT_COLUMNS = ["object_id", "date", *REVISION_COLUMNS]
 def latest_revision_updates(stream: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Streaming aggregate: the winning message per circle-month."""
     keyed = stream.withColumn(spec.date, period_start(F.col(spec.period)))
-    winner = F.max(F.struct(*[F.col(c) for c in REVISION_COLUMNS])).alias("_w")
+    winner = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("_w")
     return (keyed.groupBy(spec.entity, spec.date).agg(winner)
             .select(spec.entity, spec.date, *[F.col(f"_w.{c}").alias(c) for c in REVISION_COLUMNS]))
 
