@@ -9,7 +9,7 @@ same run and month. Every rule is a column expression; the per-run scalars
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefcast.functions.scalars import clip_at_zero, round_half_even
@@ -75,16 +75,19 @@ def risk_thresholds(groups: DataFrame, keys=(RUN, "date"), spec: PanelSpec = DEF
     )
 
 
-def bounds_columns(mae: Column = F.col("_mae")) -> dict[str, Column]:
+def bounds_columns(mae: str = "_mae") -> dict[str, Column]:
+    """Prediction minus and plus the MAE column, halves to even; the lower bound at least 0."""
     p = F.col(P).cast("double")
+    mae = F.col(mae)
     return {
         "lower_bound_kits": F.greatest(round_half_even(p - mae), F.lit(0).cast("long")),
         "upper_bound_kits": round_half_even(p + mae),
     }
 
 
-def risk_column(q40: Column = F.col("q40"), q75: Column = F.col("q75")) -> Column:
-    p = F.col(P)
+def risk_column(q40: str = "q40", q75: str = "q75") -> Column:
+    """Low at or below 0, then High from q75, Medium from q40, else Low."""
+    p, q40, q75 = F.col(P), F.col(q40), F.col(q75)
     return (F.when(p <= 0, F.lit("Low")).when(p >= q75, F.lit("High"))
             .when(p >= q40, F.lit("Medium")).otherwise(F.lit("Low")))
 
@@ -126,16 +129,22 @@ def allocate(groups: DataFrame, runs: DataFrame | None = None, keys=(RUN, "date"
              mae: float | None = None, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Bounds, risk, stock, shortage and actions for district rows of :func:`group_rollup`.
 
-    The risk thresholds are one row per run and month; that table is joined
-    back broadcast when small. With ``mae`` given, it applies to every row.
+    The risk thresholds are window aggregates over the districts of the same
+    run and month, so no threshold table is joined back. With ``mae`` given,
+    it applies to every row.
     """
     k = [c for c in keys if c in groups.columns]
     if mae is not None:
         g = groups.withColumn("_mae", F.lit(float(mae)))
     else:
         g = run_mae(groups, runs, k, spec)
-    th = risk_thresholds(groups, k, spec).drop("positive_districts")
-    g = g.join(bounded_broadcast(th), k, "left") if k else g.crossJoin(F.broadcast(th))
+    lo, hi = spec.risk_quantiles
+    w = Window.partitionBy(*k)
+    positive = F.when(F.col(P) > 0, F.col(P).cast("double"))
+    g = g.withColumns({
+        "q40": F.coalesce(F.percentile(positive, lo).over(w), F.lit(1.0)),
+        "q75": F.coalesce(F.percentile(positive, hi).over(w), F.lit(1.0)),
+    })
     return (g.withColumns(bounds_columns())
             .withColumn("risk_level", risk_column())
             .withColumn("current_stock_kits", stock_column(spec))

@@ -54,7 +54,7 @@ FORECAST_INPUT_COLUMNS = ["object_id", "district", "date", "timeperiod", "year",
 # ---------------------------------------------------------------- inputs
 
 def _raw(spark, d):
-    return read_table(spark, d, RAW_PANEL)
+    return read_table(spark, d, RAW_PANEL, spread=True)
 
 
 def _centroids(spark, d):
@@ -62,11 +62,39 @@ def _centroids(spark, d):
 
 
 def _clean(spark, d):
-    return clean_ops.clean_panel(_raw(spark, d), SPEC)
+    """The clean panel, written once per application and input folder and read back."""
+    return _stored(spark, d, "clean_panel")
 
 
 def _training(spark, d):
-    return feat_ops.training_features(_clean(spark, d), _centroids(spark, d), SPEC)
+    """The training table, written once per application and input folder and read back."""
+    return _stored(spark, d, "training_table")
+
+
+_STORED: dict = {}
+
+
+def _stored(spark, d, what):
+    """Stage tables that many jobs start from, materialized once like the monthly cycle does.
+
+    Downstream jobs read the written table instead of re-cleaning the raw
+    panel; the write also cuts the lineage they would otherwise repeat.
+    """
+    key = (spark.sparkContext.applicationId, d, what)
+    if key not in _STORED:
+        paths = _paths(spark, "stage_tables", d)
+        if what == "clean_panel":
+            path = f"{paths.root}/clean_panel"
+            write_table(clean_ops.clean_panel(_raw(spark, d), SPEC), path)
+        else:
+            path = paths.training
+            table = feat_ops.training_features(_clean(spark, d), _centroids(spark, d), SPEC)
+            monthly._write_training(table, path, SPEC)
+        _STORED[key] = path
+    path = _STORED[key]
+    if what == "clean_panel":
+        return spark.read.parquet(path)
+    return monthly.read_training(spark, path, SPEC)
 
 
 def _split(spark, d):
@@ -116,8 +144,7 @@ def _trained_cycle(spark, d):
     key = (spark.sparkContext.applicationId, d)
     if key not in _CYCLES:
         paths = _paths(spark, "model_cycle", d)
-        training = monthly.prepare_training_table(spark, _raw(spark, d), _centroids(spark, d), paths, SPEC)
-        monthly.train_demand_model(spark, training, paths, SPEC)
+        monthly.train_demand_model(spark, _training(spark, d), paths, SPEC)
         _CYCLES[key] = paths
     return _CYCLES[key]
 
@@ -253,8 +280,7 @@ def hierarchical_fallback(spark: SparkSession, d: str) -> DataFrame:
 def build_forecast_input(spark: SparkSession, d: str) -> DataFrame:
     """Write the training table and the forecast input; return the forecast input."""
     paths = _paths(spark, "build_forecast_input", d)
-    training = monthly.prepare_training_table(spark, _raw(spark, d), _centroids(spark, d), paths, SPEC)
-    fi = monthly.build_forecast_input(spark, training, _centroids(spark, d), paths, SPEC)
+    fi = monthly.build_forecast_input(spark, _training(spark, d), _centroids(spark, d), paths, SPEC)
     return fi.select(*FORECAST_INPUT_COLUMNS)
 
 
@@ -434,8 +460,7 @@ def assemble_features(spark: SparkSession, d: str) -> DataFrame:
     """Every training-table row's model input vector, as an array."""
     paths = _trained_cycle(spark, d)
     fitted = model_ops.DemandModel.load(spark, paths.model, SPEC)
-    table = monthly.read_training(spark, paths.training, SPEC)
-    rows = model_ops.model_inputs(table, SPEC)
+    rows = model_ops.model_inputs(_training(spark, d), SPEC)
     return model_ops.features_as_array(fitted.assemble(rows), ["object_id", "date"])
 
 
@@ -443,15 +468,13 @@ def score_rows(spark: SparkSession, d: str) -> DataFrame:
     """The saved model's clipped predictions for every training-table row."""
     paths = _trained_cycle(spark, d)
     fitted = model_ops.DemandModel.load(spark, paths.model, SPEC)
-    table = monthly.read_training(spark, paths.training, SPEC)
-    return fitted.score(table).select("object_id", "date", "kits_required", "prediction")
+    return fitted.score(_training(spark, d)).select("object_id", "date", "kits_required", "prediction")
 
 
 def score_and_allocate(spark: SparkSession, d: str) -> DataFrame:
     """Score the forecast input with the saved model; write allocation and circle predictions."""
     paths = _trained_cycle(spark, d)
-    training = monthly.read_training(spark, paths.training, SPEC)
-    fi = monthly.build_forecast_input(spark, training, _centroids(spark, d), paths, SPEC)
+    fi = monthly.build_forecast_input(spark, _training(spark, d), _centroids(spark, d), paths, SPEC)
     return monthly.score_and_allocate(spark, fi, paths, SPEC)
 
 

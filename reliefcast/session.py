@@ -13,6 +13,9 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Fall back from whole-stage code generation when a generated method
+    # is too large for the JVM to compile (wide cleaning projections).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

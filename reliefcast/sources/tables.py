@@ -27,9 +27,20 @@ RUN_IMPORTANCES = "run_importances"
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table ``<data_dir>/<name>.parquet``.
+
+    With ``spread``, an input that scans as fewer partitions than the
+    cluster has cores (one large row group, say) is dealt round-robin over
+    the cores, so the per-row work after it runs in parallel. A large input
+    already scans as many partitions and is left as it is.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ def test_rank_selected_quantiles_equal_percentile(spark):
     for q in (0.0, 0.1, 0.5, 0.9, 1.0):
         exact = {r["g"]: (r["a"], r["b"]) for r in grouped_quantiles(df, ["g"], ["a", "b"], q).collect()}
         ranked = {r["g"]: (r["a"], r["b"]) for r in
-                  grouped_quantiles(df, ["g"], ["a", "b"], q, skewed=True, partitions=13).collect()}
+                  grouped_quantiles(df, ["g"], ["a", "b"], q, skewed=True, partitions=13, force=True).collect()}
         assert set(exact) == set(ranked)
         for g in exact:
             for x, y in zip(exact[g], ranked[g]):
@@ -33,8 +33,10 @@ def test_rank_selected_quantiles_equal_percentile(spark):
 
 def test_whole_table_quantiles_in_long_form(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 10]], "v double")
-    got = {r["level"]: r["value"] for r in rank_selected_quantiles(df, [], ["v"], [0.9, 0.25, 0.5]).collect()}
-    assert abs(got[0.9] - 7.9) < 1e-12 and abs(got[0.25] - 1.75) < 1e-12 and abs(got[0.5] - 2.5) < 1e-12
+    for force in (False, True):
+        got = {r["level"]: r["value"] for r in
+               rank_selected_quantiles(df, [], ["v"], [0.9, 0.25, 0.5], force=force).collect()}
+        assert abs(got[0.9] - 7.9) < 1e-12 and abs(got[0.25] - 1.75) < 1e-12 and abs(got[0.5] - 2.5) < 1e-12
 
 
 def test_global_position_matches_a_sort(spark):

@@ -46,7 +46,7 @@ def test_importances_are_named_non_negative_and_sum_to_one(spark, cycle):
 def test_reloaded_model_scores_identically_and_handles_unseen_categories(spark, cycle):
     d, paths = cycle
     fitted = model.DemandModel.load(spark, paths.model, queries.SPEC)
-    table = monthly.read_training(spark, paths.training, queries.SPEC)
+    table = queries._training(spark, d)
     a = fitted.score(table).select("object_id", "date", "prediction")
     b = model.DemandModel.load(spark, paths.model, queries.SPEC).score(table).select(
         "object_id", "date", F.col("prediction").alias("p2"))
