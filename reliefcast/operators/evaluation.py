@@ -131,3 +131,19 @@ def evaluate_scores(scored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
     s = (scored.withColumn("_actual", F.col(spec.target).cast("double"))
          .withColumn("_score", clip_at_zero(F.col("prediction"))))
     return s.agg(*[m[c].alias(c) for c in order])
+
+
+def district_errors(matched: DataFrame, keys=("model_run",), spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per run and district: rows, actual and predicted kit totals, mean absolute and signed error.
+
+    The signed error is prediction minus actual, so a positive bias means the
+    run over-forecast that district. All aggregates combine map-side.
+    """
+    err = F.col("_score") - F.col("_actual")
+    return matched.groupBy(*keys, spec.group).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.sum("_actual").alias("actual_kits"),
+        F.sum("_score").alias("predicted_kits"),
+        F.avg(F.abs(err)).alias("mean_absolute_error"),
+        F.avg(err).alias("mean_error"),
+    )

@@ -545,6 +545,11 @@ SQL["backtest_model_runs"] = f"""WITH {MATCHED_CTE}
 SELECT model_run, {_METRICS}, min(date) AS test_start_date, max(date) AS test_end_date
 FROM matched GROUP BY model_run"""
 
+SQL["district_backtest_errors"] = f"""WITH {MATCHED_CTE}
+SELECT model_run, district, CAST(count(*) AS BIGINT) AS rows, sum(a) AS actual_kits, sum(q) AS predicted_kits,
+  avg(abs(q - a)) AS mean_absolute_error, avg(q - a) AS mean_error
+FROM matched GROUP BY model_run, district"""
+
 _LATEST_REVISION_CTE = f"""revs AS (
   SELECT DISTINCT * EXCLUDE (timeperiod), {_period_date()} AS date FROM circle_revisions
 ),

@@ -391,6 +391,11 @@ def backtest_model_runs(spark: SparkSession, d: str) -> DataFrame:
     return eval_ops.backtest(_matched(spark, d), spec=SPEC)
 
 
+def district_backtest_errors(spark: SparkSession, d: str) -> DataFrame:
+    """Where each stored run missed: per run and district, error and bias against actual kits."""
+    return eval_ops.district_errors(_matched(spark, d), spec=SPEC)
+
+
 # ---------------------------------------------------------------- training table reports
 
 def panel_profile(spark: SparkSession, d: str) -> DataFrame:

@@ -53,6 +53,11 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", True).csv(path))
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Export a table as header CSV, replacing any earlier export."""
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
 def require_columns(df: DataFrame, required, what: str) -> None:
     """Fail naming every required column that ``df`` lacks."""
     missing = [c for c in required if c not in df.columns]

@@ -62,3 +62,23 @@ def test_lag_and_rolling_features_share_one_entity_exchange(spark, data_root):
         plan.count("hashpartitioning(object_id") >= 1
     windows = plan.count("Window [")
     assert windows >= 1
+
+
+def test_raw_panel_from_csv_cleans_like_parquet(spark, data_root, scratch):
+    from reliefcast.sources.tables import read_raw_csv, write_csv
+    d = os.path.join(data_root, "sf0.001")
+    raw = queries._raw(spark, d)
+    path = os.path.join(scratch, "raw_csv")
+    write_csv(raw, path)
+    from_csv = clean.clean_panel(read_raw_csv(spark, path))
+    from_parquet = clean.clean_panel(raw)
+    cols = ["object_id", "date", "district", "mean_rain", "max_rain", "kits_required"]
+    a = sorted(tuple(r) for r in from_csv.select(*cols).collect())
+    b = sorted(tuple(r) for r in from_parquet.select(*cols).collect())
+    assert a == b
+
+
+def test_missing_metrics_record_reads_as_empty(spark, scratch):
+    from reliefcast.sources.tables import read_json_record
+    df = read_json_record(spark, os.path.join(scratch, "absent"), monthly.METRICS_SCHEMA)
+    assert df.count() == 0 and df.columns == [f.name for f in monthly.METRICS_SCHEMA.fields]
