@@ -229,7 +229,10 @@ def prepare_training_table(spark: SparkSession, d: str) -> DataFrame:
 
 
 def refresh_latest_month_features(spark: SparkSession, d: str) -> DataFrame:
-    """Store all but the newest month, then add the newest month incrementally."""
+    """Store all but the newest month, then add the newest month incrementally.
+
+    Returns the newest month's rows as stored in the training table.
+    """
     paths = _paths(spark, "refresh_latest_month_features", d)
     clean = _clean(spark, d)
     last = clean.agg(F.max("date").alias("_last"))
@@ -239,11 +242,11 @@ def refresh_latest_month_features(spark: SparkSession, d: str) -> DataFrame:
     history = feat_ops.training_features(stored, _centroids(spark, d), SPEC, base_year=base_year)
     monthly._write_training(history, paths.training, SPEC)
     stored_table = monthly.read_training(spark, paths.training, SPEC)
-    rows = monthly.refresh_month(spark, stored_table, arriving, _centroids(spark, d), SPEC)
-    write_table(rows, paths.root + "/arriving_month")
-    rows = read_stage(spark, paths.root + "/arriving_month")
+    rows = monthly.refresh_month(spark, stored_table, arriving, _centroids(spark, d), SPEC).checkpoint()
     monthly.append_month(spark, rows, paths.training, SPEC)
-    return rows.select(*TRAINING_COLUMNS)
+    new_month = rows.select(F.max("date")).first()[0]
+    table = monthly.read_training(spark, paths.training, SPEC)
+    return table.where(F.col("date") == F.lit(new_month)).select(*TRAINING_COLUMNS)
 
 
 # ---------------------------------------------------------------- scenario

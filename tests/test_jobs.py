@@ -23,12 +23,12 @@ def test_training_table_rerun_overwrites_and_quarantine_is_written(spark, data_r
 
 def test_refresh_appends_one_month_and_a_rerun_replaces_it(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    rows = queries.refresh_latest_month_features(spark, d)
-    rows2 = queries.refresh_latest_month_features(spark, d)
+    first = queries.refresh_latest_month_features(spark, d).count()
+    second = queries.refresh_latest_month_features(spark, d).count()
     paths = queries._paths(spark, "refresh_latest_month_features", d)
     stored = monthly.read_training(spark, paths.training)
     last = stored.agg(F.max("date")).first()[0]
-    assert stored.where(F.col("date") == last).count() == rows2.count() == rows.count()
+    assert stored.where(F.col("date") == last).count() == second == first
     full = queries._training(spark, d).count()
     assert stored.count() == full
 
@@ -54,14 +54,22 @@ def test_entry_query_plans_use_no_python_udf(spark, data_root):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_lag_and_rolling_features_share_one_entity_exchange(spark, data_root):
+def test_cleaning_and_all_window_features_take_two_exchanges(spark, data_root):
+    from reliefcast.operators import features
     d = os.path.join(data_root, "sf0.001")
-    plan = queries._training(spark, d)._jdf.queryExecution().executedPlan().toString()
-    # one exchange on every raw column (collapsing copies) and one on the entity key for all windows
-    assert plan.count("Exchange hashpartitioning(object_id#") == 2 or \
-        plan.count("hashpartitioning(object_id") >= 1
-    windows = plan.count("Window [")
-    assert windows >= 1
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table = features.training_features(clean.clean_panel(queries._raw(spark, d)), queries._centroids(spark, d))
+        plan = table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    main = plan.split("BroadcastExchange")[0]
+    # one exchange collapsing copies (keyed by every column), one keyed by the entity that
+    # serves both the conflict check and all fifteen lag and rolling features
+    entity_exchanges = [line for line in main.splitlines() if "Exchange hashpartitioning(object_id#" in line
+                        and "district" not in line]
+    assert len(entity_exchanges) == 1, plan
+    assert main.count("Window [") == 2
 
 
 def test_raw_panel_from_csv_cleans_like_parquet(spark, data_root, scratch):

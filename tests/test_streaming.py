@@ -9,7 +9,7 @@ from reliefcast.streaming.revisions import run_latest_revisions_stream
 
 
 def _split_into_files(df, folder, parts, seed):
-    """Write ``df`` as ``parts`` Parquet files in a shuffled order (one batch each)."""
+    """Write ``df`` as ``parts`` Parquet folders of shuffled rows (one batch each)."""
     rows = df.collect()
     random.Random(seed).shuffle(rows)
     size = max(1, len(rows) // parts + 1)
@@ -20,6 +20,15 @@ def _split_into_files(df, folder, parts, seed):
                 os.path.join(folder, f"part-{i:03d}"))
 
 
+def _land(batch_folder, stream_in):
+    """Make one written batch visible to the stream as plain files in its input folder."""
+    os.makedirs(stream_in, exist_ok=True)
+    for name in os.listdir(batch_folder):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(batch_folder, name),
+                    os.path.join(stream_in, os.path.basename(batch_folder) + name))
+
+
 def _as_set(df, cols):
     return sorted(tuple(str(v) for v in r) for r in df.select(*cols).collect())
 
@@ -31,18 +40,13 @@ def test_latest_revisions_stream_is_order_and_batch_independent_and_resumes(spar
     _split_into_files(src, landing, 4, seed=1)
     files = [os.path.join(landing, p) for p in sorted(os.listdir(landing))]
     stream_in = os.path.join(scratch, "stream_in")
-    os.makedirs(stream_in)
     # first run sees three of the four batches, the restart sees the rest
     for f in files[:3]:
-        for name in os.listdir(f):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(f, name), os.path.join(stream_in, os.path.basename(f) + name))
+        _land(f, stream_in)
     root = os.path.join(scratch, "state")
     run_latest_revisions_stream(spark, stream_in, root)
     for f in files[3:]:
-        for name in os.listdir(f):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(f, name), os.path.join(stream_in, os.path.basename(f) + name))
+        _land(f, stream_in)
     got = run_latest_revisions_stream(spark, stream_in, root)
     again = run_latest_revisions_stream(spark, stream_in, root)
     want = revisions.latest_revisions(src)
@@ -57,8 +61,11 @@ def test_clean_panel_stream_equals_the_batch_clean_panel(spark, data_root, scrat
     first = raw.limit(1)
     conflict = first.withColumn("sum_rain", F.col("sum_rain") + 1.0)
     src = raw.unionByName(conflict)
+    batches = os.path.join(scratch, "batches")
+    _split_into_files(src, batches, 3, seed=5)
     stream_in = os.path.join(scratch, "raw")
-    _split_into_files(src, stream_in, 3, seed=5)
+    for f in sorted(os.listdir(batches)):
+        _land(os.path.join(batches, f), stream_in)
     got = run_clean_panel_stream(spark, stream_in, os.path.join(scratch, "state"))
     want = clean.clean_panel(src)
     cols = ["object_id", "date", "district", "mean_rain", "kits_required"]
