@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from reliefcast.operators import allocation, clean, evaluation, features, model, scenario
 from reliefcast.sources.tables import (
-    overwrite_partitions, path_exists, read_stage, require_columns, write_json_record, write_table,
+    path_exists, read_stage, require_columns, write_clustered, write_json_record, write_table,
 )
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 
@@ -63,10 +63,8 @@ def read_training(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC
 
 
 def _write_training(df: DataFrame, path: str, spec: PanelSpec, dynamic: bool = False) -> None:
-    if dynamic and path_exists(df.sparkSession, path):
-        overwrite_partitions(df, path, spec.period)
-    else:
-        write_table(df, path, spec.period)
+    """Write (or, with ``dynamic``, replace the months of) the month-partitioned training table."""
+    write_clustered(df, path, spec.period, spec.entity, dynamic=dynamic and path_exists(df.sparkSession, path))
 
 
 def prepare_training_table(spark: SparkSession, raw: DataFrame, centroids: DataFrame, paths: StagePaths,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reliefcast.operators import revisions as rev_ops
 from reliefcast.sources.tables import (
-    ensure_checkpoint_dir, overwrite_partitions, path_exists, write_table,
+    ensure_checkpoint_dir, overwrite_partitions, path_exists, write_clustered, write_table,
 )
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 
@@ -30,7 +30,7 @@ def init_store(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT_SPEC) -> N
     if path_exists(panel.sparkSession, path):
         return
     rows = panel.withColumn("revision_id", F.lit(None).cast("long"))
-    write_table(rows, path, spec.period)
+    write_clustered(rows, path, spec.period, spec.entity)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -97,6 +97,22 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     w.parquet(path)
 
 
+def write_clustered(df: DataFrame, path: str, partition_by: str, within: str, dynamic: bool = False) -> None:
+    """Write a table partitioned by ``partition_by`` with few, large files.
+
+    Rows are range-partitioned by (``partition_by``, ``within``) first, so
+    each task holds a contiguous slice and writes one or two folders instead
+    of one file per folder; a large folder value is still spread over many
+    tasks. ``dynamic`` replaces only the folders present in ``df``.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = df.repartitionByRange(n, partition_by, within)
+    if dynamic:
+        overwrite_partitions(clustered, path, partition_by)
+    else:
+        write_table(clustered, path, partition_by)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
