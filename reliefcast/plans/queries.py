@@ -61,9 +61,14 @@ def _centroids(spark, d):
     return read_table(spark, d, CENTROIDS)
 
 
+def _distinct(spark, d):
+    """Distinct cleaned rows with copy and variant counts, written once and read back."""
+    return _stored(spark, d, "distinct_rows")
+
+
 def _clean(spark, d):
-    """The clean panel, written once per application and input folder and read back."""
-    return _stored(spark, d, "clean_panel")
+    """The clean panel: the stored distinct rows whose circle-month has one variant."""
+    return clean_ops.clean_panel_from(_distinct(spark, d))
 
 
 def _training(spark, d):
@@ -83,16 +88,16 @@ def _stored(spark, d, what):
     key = (spark.sparkContext.applicationId, d, what)
     if key not in _STORED:
         paths = _paths(spark, "stage_tables", d)
-        if what == "clean_panel":
-            path = f"{paths.root}/clean_panel"
-            write_table(clean_ops.clean_panel(_raw(spark, d), SPEC), path)
+        if what == "distinct_rows":
+            path = f"{paths.root}/distinct_rows"
+            write_table(clean_ops.distinct_rows(clean_ops.clean_rows(_raw(spark, d), SPEC), SPEC), path)
         else:
             path = paths.training
             table = feat_ops.training_features(_clean(spark, d), _centroids(spark, d), SPEC)
             monthly._write_training(table, path, SPEC)
         _STORED[key] = path
     path = _STORED[key]
-    if what == "clean_panel":
+    if what == "distinct_rows":
         return spark.read.parquet(path)
     return monthly.read_training(spark, path, SPEC)
 
@@ -154,9 +159,9 @@ def _trained_cycle(spark, d):
 def clean_panel(spark: SparkSession, d: str) -> DataFrame:
     """One typed row per circle-month; conflicting repeats written to a quarantine table."""
     paths = _paths(spark, "clean_panel", d)
-    raw = _raw(spark, d)
-    distinct = clean_ops.distinct_rows(clean_ops.clean_rows(raw, SPEC), SPEC)
-    write_table(clean_ops.quarantined_rows(raw, clean_ops.conflicting_keys(distinct, SPEC), SPEC), paths.quarantine)
+    distinct = _distinct(spark, d)
+    write_table(clean_ops.quarantined_rows(_raw(spark, d), clean_ops.conflicting_keys(distinct, SPEC), SPEC),
+                paths.quarantine)
     return clean_ops.clean_panel_from(distinct).select(*CLEAN_COLUMNS)
 
 
@@ -189,9 +194,9 @@ def entity_month_gaps(spark: SparkSession, d: str) -> DataFrame:
 def validate_raw_panel(spark: SparkSession, d: str) -> DataFrame:
     """Repeated circle-months, collapsed or quarantined; quarantined raw rows written aside."""
     paths = _paths(spark, "validate_raw_panel", d)
-    raw = _raw(spark, d)
-    distinct = clean_ops.distinct_rows(clean_ops.clean_rows(raw, SPEC), SPEC)
-    write_table(clean_ops.quarantined_rows(raw, clean_ops.conflicting_keys(distinct, SPEC), SPEC), paths.quarantine)
+    distinct = _distinct(spark, d)
+    write_table(clean_ops.quarantined_rows(_raw(spark, d), clean_ops.conflicting_keys(distinct, SPEC), SPEC),
+                paths.quarantine)
     return clean_ops.validate_raw_panel(distinct, SPEC)
 
 
