@@ -44,7 +44,7 @@ def canonical_group(c: Column) -> Column:
 def text_to_number(c: Column) -> Column:
     """Read text as a double when, trimmed, it is a decimal number; else 0."""
     t = strip_white_space(c)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.cast("double")).otherwise(F.lit(0.0))
+    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double")).otherwise(F.lit(0.0))
 
 
 def number_or_zero(c: Column) -> Column:
@@ -62,7 +62,7 @@ def readable_number(c: Column, is_text: bool) -> Column:
     """A raw column as a double, null where it is missing, NaN or unreadable."""
     if is_text:
         t = strip_white_space(c)
-        return F.when(t.rlike(DECIMAL_NUMBER), t.cast("double"))
+        return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
     d = c.cast("double")
     return F.when(~F.isnan(d), d)
 
@@ -73,11 +73,11 @@ def period_start(c: Column) -> Column:
     Accepts ``YYYY_MM``, ``YYYY-MM`` and a one-digit month. Any other text
     stops the job with an error that names it.
     """
-    year = F.regexp_extract(c, PERIOD_TEXT, 1)
-    month = F.regexp_extract(c, PERIOD_TEXT, 2)
-    valid = c.rlike(PERIOD_TEXT) & (month.cast("int").between(1, 12))
+    year = F.regexp_extract(c, PERIOD_TEXT, 1).try_cast("int")
+    month = F.regexp_extract(c, PERIOD_TEXT, 2).try_cast("int")
+    valid = c.rlike(PERIOD_TEXT) & month.between(1, 12)
     return F.when(
-        valid, F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+        valid, F.make_date(year, month, F.lit(1))
     ).otherwise(
         F.raise_error(F.concat(F.lit("unreadable period text: "), F.coalesce(c, F.lit("NULL"))))
     ).cast("date")
