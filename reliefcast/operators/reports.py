@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reliefcast.functions.quantiles import grouped_quantiles, rank_selected_quantiles
+from reliefcast.functions.quantiles import rank_selected_quantiles
 from reliefcast.sources.tables import bounded_broadcast
 from reliefcast.spec import DEFAULT_SPEC, SCENARIO_NOT_RECORDED, PanelSpec
 
@@ -122,7 +122,10 @@ def priority_list(alloc: DataFrame, keys=(RUN, "date")) -> DataFrame:
 def top_historical_demand(table: DataFrame, k: int = 15, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The ``k`` groups with the most kits needed over the whole history."""
     totals = table.groupBy(spec.group).agg(F.sum(spec.target).cast("long").alias(spec.target))
-    ranked = top_k(totals, [], [F.col(spec.target).desc(), F.col(spec.group)], k)
+    order = [F.col(spec.target).desc(), F.col(spec.group)]
+    # a distributed top-k (each task keeps k rows) before numbering the k survivors
+    top = totals.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", spec.group, spec.target)
 
 
@@ -172,5 +175,5 @@ def describe_measures(table: DataFrame, measures=DESCRIBED_MEASURES, approx: boo
 __all__ = [
     "filter_forecast", "map_points", "forecast_kpis", "group_history", "forecast_domains", "top_need",
     "forecast_table", "priority_list", "top_historical_demand", "top_drivers", "panel_profile",
-    "describe_measures", "grouped_quantiles",
+    "describe_measures",
 ]

@@ -22,7 +22,6 @@ from reliefcast.operators import evaluation as eval_ops
 from reliefcast.operators import features as feat_ops
 from reliefcast.operators import model as model_ops
 from reliefcast.operators import reports as report_ops
-from reliefcast.operators import revisions as rev_ops
 from reliefcast.operators import scenario as scen_ops
 from reliefcast.functions.scalars import period_start
 from reliefcast.plans import monthly
