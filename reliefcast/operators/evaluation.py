@@ -31,7 +31,17 @@ def time_split(table: DataFrame, cutoff: str | None = None, spec: PanelSpec = DE
                       F.count(F.lit(1)).alias("n")).first()
     if sides["train"] > 0 and sides["test"] > 0:
         return table.withColumn("split", F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
-    n_train = int(sides["n"] * spec.train_share)
+    return share_split(table, spec.train_share, spec)
+
+
+def share_split(table: DataFrame, share: float | None = None, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Label the first ``floor(share * n)`` rows in (date, entity) order 'train', the rest 'test'.
+
+    The row-share rule of :func:`time_split`, applied directly. Positions come
+    from a range-partitioned numbering, so no task sorts the whole table.
+    """
+    share = spec.train_share if share is None else share
+    n_train = int(table.count() * share)
     ranked = with_global_position(table, [spec.date, spec.entity], "_position")
     return (ranked.withColumn("split", F.when(F.col("_position") < n_train, F.lit("train"))
                               .otherwise(F.lit("test")))

@@ -335,6 +335,12 @@ split AS (
 SQL["time_split"] = f"""WITH {_SPLIT_CTE}
 SELECT object_id, date, split FROM split"""
 
+SQL["ratio_split"] = f"""WITH {TRAINING_CTE}
+SELECT object_id, date,
+  CASE WHEN row_number() OVER (ORDER BY date, object_id) <= floor(0.8 * (SELECT count(*) FROM training))
+       THEN 'train' ELSE 'test' END AS split
+FROM training"""
+
 SQL["split_summary"] = f"""WITH {_SPLIT_CTE}
 SELECT CAST(count(*) FILTER (WHERE split = 'train') AS BIGINT) AS train_rows,
   strftime(min(date) FILTER (WHERE split = 'test'), '%Y-%m-%d') AS test_start_date,

@@ -429,6 +429,11 @@ def time_split(spark: SparkSession, d: str) -> DataFrame:
     return _split(spark, d).select("object_id", "date", "split")
 
 
+def ratio_split(spark: SparkSession, d: str) -> DataFrame:
+    """The row-share split of the training table: first 80% of rows by (date, circle) train."""
+    return eval_ops.share_split(_training(spark, d), SPEC.train_share, SPEC).select("object_id", "date", "split")
+
+
 def split_summary(spark: SparkSession, d: str) -> DataFrame:
     return eval_ops.split_summary(_split(spark, d), SPEC)
 
