@@ -4,6 +4,7 @@ from reliefcast.operators import allocation
 
 
 def _groups(spark, preds):
+    # district rows with made-up names and predictions, for the rules only
     rows = [("run", "2025-06-01", f"D{i:02d}", p) for i, p in enumerate(preds)]
     return (spark.createDataFrame(rows, "model_run string, d string, district string, predicted_kits long")
             .withColumn("date", F.to_date("d")).drop("d"))

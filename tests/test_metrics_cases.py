@@ -7,6 +7,7 @@ from reliefcast.operators import clean, evaluation, features
 
 
 def _matched(spark, pairs):
+    # made-up (actual, prediction) pairs of one invented run
     return spark.createDataFrame([("run", float(a), float(q)) for a, q in pairs],
                                  "model_run string, _actual double, _score double")
 

@@ -73,6 +73,7 @@ def test_allocation_rows_follow_from_their_predictions(spark, cycle):
 
 
 def test_forest_beats_the_mean_on_a_planted_signal(spark):
+    # made-up rows: kits follow x1, x2 is noise, districts and circles are invented labels
     rng = random.Random(11)
     spec = PanelSpec(numeric_features=("x1", "x2"), categorical_features=("district", "object_id"),
                      forest={"numTrees": 20, "maxDepth": 6, "minInstancesPerNode": 2,
