@@ -217,19 +217,17 @@ fallback AS (
   CROSS JOIN q_global a
 )"""
 
-SQL: dict[str, str] = {}
-
-SQL["clean_panel"] = f"""WITH {CLEAN_PANEL_CTE}
+CLEAN_PANEL_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT object_id, district, timeperiod, date, dtname, max_rain, mean_rain, sum_rain, inundation_pct, rc_area,
   sum_population, population_density, "Population_affected_Total", affected_population, kits_required,
   "Camp_Capacity"
 FROM clean"""
 
-SQL["normalize_keys"] = f"""SELECT CAST(object_id AS VARCHAR) AS object_id, district AS district_raw,
+NORMALIZE_KEYS_SQL = f"""SELECT CAST(object_id AS VARCHAR) AS object_id, district AS district_raw,
   COALESCE({_trim('upper(district)')}, 'NAN') AS district
 FROM circle_months"""
 
-SQL["coerce_numeric"] = f"""SELECT object_id, timeperiod,
+COERCE_NUMERIC_SQL = f"""SELECT object_id, timeperiod,
   {_coerce('mean_rain')} AS mean_rain,
   {_coerce('Population_affected_Total')} AS "Population_affected_Total",
   {_coerce('max_rain')} AS max_rain,
@@ -237,21 +235,21 @@ SQL["coerce_numeric"] = f"""SELECT object_id, timeperiod,
   {_coerce('Camp_Capacity')} AS "Camp_Capacity"
 FROM circle_months"""
 
-SQL["parse_period"] = f"""SELECT DISTINCT timeperiod, {_period_date()} AS date FROM circle_months"""
+PARSE_PERIOD_SQL = f"""SELECT DISTINCT timeperiod, {_period_date()} AS date FROM circle_months"""
 
-SQL["population_density"] = f"""WITH {CLEAN_PANEL_CTE}
+POPULATION_DENSITY_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT object_id, date, sum_population, rc_area, population_density FROM clean"""
 
-SQL["demand_target"] = f"""WITH {CLEAN_PANEL_CTE}
+DEMAND_TARGET_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT object_id, date, "Population_affected_Total", affected_population, kits_required FROM clean"""
 
-SQL["validate_raw_panel"] = f"""WITH {CLEANED_ROWS_CTE}
+VALIDATE_RAW_PANEL_SQL = f"""WITH {CLEANED_ROWS_CTE}
 SELECT object_id, date, CAST(count(*) AS BIGINT) AS raw_rows,
   CAST(count(DISTINCT cleaned) AS BIGINT) AS distinct_rows,
   CASE WHEN count(DISTINCT cleaned) = 1 THEN 'collapsed' ELSE 'quarantined' END AS status
 FROM cleaned GROUP BY object_id, date HAVING count(*) >= 2"""
 
-SQL["entity_month_gaps"] = f"""WITH months AS (
+ENTITY_MONTH_GAPS_SQL = f"""WITH months AS (
   SELECT DISTINCT CAST(object_id AS VARCHAR) AS object_id, {_period_date()} AS date FROM circle_months
 ),
 spans AS (SELECT object_id, min(date) AS first_date, max(date) AS last_date FROM months GROUP BY object_id),
@@ -265,34 +263,34 @@ SELECT m.object_id, m.date,
                  m.date) AS INTEGER) AS months_since_previous
 FROM missing m"""
 
-SQL["calendar_features"] = f"""WITH {CLEAN_PANEL_CTE}
+CALENDAR_FEATURES_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT object_id, date, {_CALENDAR} FROM clean"""
 
-SQL["lag_features"] = f"""WITH {CLEAN_PANEL_CTE}
+LAG_FEATURES_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT object_id, date, {_LAGS} FROM clean"""
 
-SQL["rolling_features"] = f"""WITH {CLEAN_PANEL_CTE}
+ROLLING_FEATURES_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT object_id, date, {_ROLLS} FROM clean"""
 
-SQL["rolling_features_prior"] = f"""WITH {CLEAN_PANEL_CTE}
+ROLLING_FEATURES_PRIOR_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT object_id, date, {_PRIORS} FROM clean"""
 
-SQL["attach_centroids"] = f"""WITH {CLEAN_PANEL_CTE}
+ATTACH_CENTROIDS_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT g.district, COALESCE(dc.latitude, 26.2) AS latitude, COALESCE(dc.longitude, 92.6) AS longitude
 FROM (SELECT DISTINCT district FROM clean) g LEFT JOIN district_centroids dc ON g.district = dc.district"""
 
-SQL["prepare_training_table"] = f"""WITH {TRAINING_CTE}
+PREPARE_TRAINING_TABLE_SQL = f"""WITH {TRAINING_CTE}
 SELECT {_TRAINING_COLUMNS} FROM training"""
 
-SQL["stream_clean_panel"] = f"""WITH {CLEAN_PANEL_CTE}
+STREAM_CLEAN_PANEL_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT object_id, district, timeperiod, date, mean_rain, sum_rain, inundation_pct, rc_area, sum_population,
   population_density, "Population_affected_Total", affected_population, kits_required
 FROM clean"""
 
-SQL["refresh_latest_month_features"] = f"""WITH {TRAINING_CTE}
+REFRESH_LATEST_MONTH_FEATURES_SQL = f"""WITH {TRAINING_CTE}
 SELECT {_TRAINING_COLUMNS} FROM training WHERE date = (SELECT max(date) FROM training)"""
 
-SQL["panel_profile"] = f"""WITH {TRAINING_CTE}
+PANEL_PROFILE_SQL = f"""WITH {TRAINING_CTE}
 SELECT CAST(count(*) AS BIGINT) AS rows, CAST(83 AS BIGINT) AS columns,
   CAST(count(DISTINCT district) AS BIGINT) AS districts, min(date) AS first_date, max(date) AS last_date
 FROM training"""
@@ -303,15 +301,15 @@ _DESCRIBE_PARTS = " UNION ALL ".join(
   quantile_cont(CAST("{m}" AS DOUBLE), 0.25) AS p25, quantile_cont(CAST("{m}" AS DOUBLE), 0.5) AS p50,
   quantile_cont(CAST("{m}" AS DOUBLE), 0.75) AS p75, CAST(max("{m}") AS DOUBLE) AS max FROM training"""
     for m in ("mean_rain", "inundation_pct", "Population_affected_Total", "kits_required"))
-SQL["describe_measures"] = f"""WITH {TRAINING_CTE}
+DESCRIBE_MEASURES_SQL = f"""WITH {TRAINING_CTE}
 {_DESCRIBE_PARTS}"""
 
-SQL["group_history"] = f"""WITH {TRAINING_CTE}
+GROUP_HISTORY_SQL = f"""WITH {TRAINING_CTE}
 SELECT district, date, avg(mean_rain) AS mean_rain, avg(inundation_pct) AS inundation_pct,
   CAST(sum(kits_required) AS BIGINT) AS kits_required
 FROM training GROUP BY district, date"""
 
-SQL["top_historical_demand"] = f"""WITH {TRAINING_CTE},
+TOP_HISTORICAL_DEMAND_SQL = f"""WITH {TRAINING_CTE},
 totals AS (SELECT district, CAST(sum(kits_required) AS BIGINT) AS kits_required FROM training GROUP BY district)
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY kits_required DESC, district) AS INTEGER) AS rank, district,
@@ -332,23 +330,23 @@ split AS (
   FROM training t, sides s
 )"""
 
-SQL["time_split"] = f"""WITH {_SPLIT_CTE}
+TIME_SPLIT_SQL = f"""WITH {_SPLIT_CTE}
 SELECT object_id, date, split FROM split"""
 
-SQL["ratio_split"] = f"""WITH {TRAINING_CTE}
+RATIO_SPLIT_SQL = f"""WITH {TRAINING_CTE}
 SELECT object_id, date,
   CASE WHEN row_number() OVER (ORDER BY date, object_id) <= floor(0.8 * (SELECT count(*) FROM training))
        THEN 'train' ELSE 'test' END AS split
 FROM training"""
 
-SQL["split_summary"] = f"""WITH {_SPLIT_CTE}
+SPLIT_SUMMARY_SQL = f"""WITH {_SPLIT_CTE}
 SELECT CAST(count(*) FILTER (WHERE split = 'train') AS BIGINT) AS train_rows,
   strftime(min(date) FILTER (WHERE split = 'test'), '%Y-%m-%d') AS test_start_date,
   strftime(max(date) FILTER (WHERE split = 'test'), '%Y-%m-%d') AS test_end_date,
   'kits_required = ceil(Population_affected_Total / 5)' AS target_definition
 FROM split"""
 
-SQL["impute_mode"] = f"""WITH {_SPLIT_CTE},
+IMPUTE_MODE_SQL = f"""WITH {_SPLIT_CTE},
 train AS (SELECT * FROM split WHERE split = 'train'),
 counts AS (
   SELECT 'district' AS "column", district AS value, count(*) AS n FROM train GROUP BY district
@@ -359,7 +357,7 @@ SELECT "column", value AS mode, CAST(n AS BIGINT) AS count FROM (
   SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) AS rn FROM counts)
 WHERE rn = 1"""
 
-SQL["one_hot_vocabulary"] = f"""WITH {_SPLIT_CTE},
+ONE_HOT_VOCABULARY_SQL = f"""WITH {_SPLIT_CTE},
 train AS (SELECT * FROM split WHERE split = 'train'),
 cats AS (
   SELECT DISTINCT 'district' AS "column", district AS category FROM train
@@ -371,37 +369,37 @@ SELECT "column", category,
 FROM cats"""
 
 _MEDIAN_COLUMNS = (*SCENARIO_DRIVERS, *CIRCLE_FEATURES)
-SQL["impute_median"] = "WITH before AS (SELECT * FROM circle_months WHERE " + _period_date() + \
+IMPUTE_MEDIAN_SQL = "WITH before AS (SELECT * FROM circle_months WHERE " + _period_date() + \
     " < DATE '2025-01-01')\n" + " UNION ALL ".join(
         f"SELECT '{c}' AS \"column\", median({_readable(c)}) AS median FROM before" for c in _MEDIAN_COLUMNS)
 
-SQL["next_period"] = f"""WITH {CLEAN_PANEL_CTE},
+NEXT_PERIOD_SQL = f"""WITH {CLEAN_PANEL_CTE},
 {NEXT_CTE}
 SELECT next_date, CAST(month(next_date) AS INTEGER) AS next_month, strftime(next_date, '%Y_%m') AS timeperiod,
   'Historical P90 same-month stress scenario for ' || strftime(next_date, '%B %Y') AS forecast_scenario
 FROM nxt"""
 
-SQL["latest_per_entity"] = f"""WITH {QUANTILE_CTE}
+LATEST_PER_ENTITY_SQL = f"""WITH {QUANTILE_CTE}
 SELECT object_id, date, district, mean_rain, sum_population, kits_required,
   date < (SELECT max(date) FROM clean) AS stale
 FROM latest"""
 
-SQL["seasonal_quantile_entity"] = f"""WITH {QUANTILE_CTE}
+SEASONAL_QUANTILE_ENTITY_SQL = f"""WITH {QUANTILE_CTE}
 SELECT * FROM q_entity"""
 
-SQL["seasonal_quantile_group"] = f"""WITH {QUANTILE_CTE}
+SEASONAL_QUANTILE_GROUP_SQL = f"""WITH {QUANTILE_CTE}
 SELECT * FROM q_group"""
 
-SQL["global_quantile"] = f"""WITH {QUANTILE_CTE}
+GLOBAL_QUANTILE_SQL = f"""WITH {QUANTILE_CTE}
 SELECT * FROM q_global"""
 
-SQL["hierarchical_fallback"] = f"""WITH {QUANTILE_CTE}
+HIERARCHICAL_FALLBACK_SQL = f"""WITH {QUANTILE_CTE}
 SELECT * FROM fallback"""
 
 _FI_DAMAGE = ", ".join(f'0.0 AS "{c}"' for c in DAMAGE_OUTCOMES)
 _FI_KEEP = [c for c in RAW_MEASURES if c not in SCENARIO_DRIVERS and c not in DAMAGE_OUTCOMES
             and c != "Population_affected_Total"]
-SQL["build_forecast_input"] = f"""WITH {QUANTILE_CTE},
+BUILD_FORECAST_INPUT_SQL = f"""WITH {QUANTILE_CTE},
 history AS (SELECT *, NULL::VARCHAR AS forecast_scenario FROM clean),
 future AS (
   SELECT l.object_id, l.district, l.dtname, strftime(nxt.next_date, '%Y_%m') AS timeperiod,
@@ -432,33 +430,33 @@ SELECT object_id, f.district, date, timeperiod, year, month, time_index, is_mons
 FROM featured f LEFT JOIN district_centroids dc ON f.district = dc.district
 WHERE forecast_scenario IS NOT NULL"""
 
-SQL["entity_predictions"] = f"""WITH {PREDICTIONS_CTE}
+ENTITY_PREDICTIONS_SQL = f"""WITH {PREDICTIONS_CTE}
 SELECT forecast_id, model_run, date, timeperiod, district, object_id, latitude, longitude, mean_rain, sum_rain,
   inundation_pct, sum_population, forecast_scenario, predicted_kits
 FROM preds"""
 
-SQL["group_rollup"] = f"""WITH {GROUPS_CTE}
+GROUP_ROLLUP_SQL = f"""WITH {GROUPS_CTE}
 SELECT model_run, date, district, timeperiod, forecast_scenario, latitude, longitude, revenue_circles, mean_rain,
   sum_rain, inundation_pct, population, predicted_kits
 FROM groups"""
 
-SQL["risk_thresholds"] = f"""WITH {THRESHOLDS_CTE}
+RISK_THRESHOLDS_SQL = f"""WITH {THRESHOLDS_CTE}
 SELECT * FROM thresholds"""
 
-SQL["prediction_bounds"] = f"""WITH {ALLOCATION_CTE}
+PREDICTION_BOUNDS_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT model_run, date, district, predicted_kits, lower_bound_kits, upper_bound_kits FROM alloc"""
 
-SQL["risk_level"] = f"""WITH {ALLOCATION_CTE}
+RISK_LEVEL_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT model_run, date, district, predicted_kits, risk_level FROM alloc"""
 
-SQL["stock_estimate"] = f"""WITH {ALLOCATION_CTE}
+STOCK_ESTIMATE_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT model_run, date, district, predicted_kits, current_stock_kits FROM alloc"""
 
-SQL["shortage_action"] = f"""WITH {ALLOCATION_CTE}
+SHORTAGE_ACTION_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT model_run, date, district, predicted_kits, current_stock_kits, shortage_kits, recommended_action,
   forecast_note FROM alloc"""
 
-SQL["playbook_action"] = f"""WITH {ALLOCATION_CTE}
+PLAYBOOK_ACTION_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT model_run, date, district, risk_level, shortage_kits,
   CASE WHEN risk_level = 'High' AND shortage_kits > 0 THEN 'Move kits before the forecast month'
        WHEN risk_level = 'High' THEN 'Keep monitoring and confirm local warehouse stock'
@@ -466,21 +464,21 @@ SELECT model_run, date, district, risk_level, shortage_kits,
        ELSE 'No action unless local field reports contradict the model' END AS playbook_action
 FROM alloc"""
 
-SQL["allocate_from_scores"] = f"""WITH {ALLOCATION_CTE}
+ALLOCATE_FROM_SCORES_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT * FROM alloc"""
 
-SQL["filter_forecast"] = f"""WITH {ALLOCATION_CTE}
+FILTER_FORECAST_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT model_run, date, district, predicted_kits, lower_bound_kits, upper_bound_kits, risk_level,
   current_stock_kits, shortage_kits, recommended_action
 FROM alloc
 WHERE model_run = 'rf-2025-03-b' AND date = DATE '2025-06-01' AND risk_level IN ('Medium', 'High')"""
 
-SQL["map_points"] = f"""WITH {ALLOCATION_CTE}
+MAP_POINTS_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT district, latitude AS lat, longitude AS lon, predicted_kits,
   greatest(predicted_kits, CAST(1 AS BIGINT)) AS bubble_size
 FROM alloc WHERE model_run = 'rf-2025-03-b' AND date = DATE '2025-06-01'"""
 
-SQL["forecast_kpis"] = f"""WITH {ALLOCATION_CTE},
+FORECAST_KPIS_SQL = f"""WITH {ALLOCATION_CTE},
 view AS (SELECT * FROM alloc WHERE model_run = 'rf-2025-03-b' AND date = DATE '2025-06-01')
 SELECT CAST(COALESCE(sum(predicted_kits), 0) AS BIGINT) AS predicted_kits,
   CAST(COALESCE(sum(shortage_kits), 0) AS BIGINT) AS shortage_kits,
@@ -490,7 +488,7 @@ SELECT CAST(COALESCE(sum(predicted_kits), 0) AS BIGINT) AS predicted_kits,
     AS "MAPE_positive_months_percent"
 FROM view"""
 
-SQL["forecast_domains"] = f"""WITH {ALLOCATION_CTE},
+FORECAST_DOMAINS_SQL = f"""WITH {ALLOCATION_CTE},
 vals AS (
   SELECT DISTINCT 'district' AS kind, district AS value FROM alloc
   UNION ALL SELECT DISTINCT 'date', strftime(date, '%Y-%m-%d') FROM alloc
@@ -501,7 +499,7 @@ vals AS (
 SELECT kind, value, CAST(row_number() OVER (PARTITION BY kind ORDER BY value) - 1 AS INTEGER) AS position
 FROM vals"""
 
-SQL["top_need"] = f"""WITH {ALLOCATION_CTE}
+TOP_NEED_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT * FROM (
   SELECT model_run, date,
     CAST(row_number() OVER (PARTITION BY model_run, date ORDER BY predicted_kits DESC, district) AS INTEGER)
@@ -510,7 +508,7 @@ SELECT * FROM (
   FROM alloc)
 WHERE rank <= 10"""
 
-SQL["forecast_table"] = f"""WITH {ALLOCATION_CTE}
+FORECAST_TABLE_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT model_run,
   CAST(row_number() OVER (PARTITION BY model_run, date
                           ORDER BY predicted_kits DESC, shortage_kits DESC, district) AS INTEGER) AS rank,
@@ -518,14 +516,14 @@ SELECT model_run,
   current_stock_kits, shortage_kits, risk_level, recommended_action
 FROM alloc"""
 
-SQL["priority_list"] = f"""WITH {ALLOCATION_CTE}
+PRIORITY_LIST_SQL = f"""WITH {ALLOCATION_CTE}
 SELECT model_run, date,
   CAST(row_number() OVER (PARTITION BY model_run, date
                           ORDER BY shortage_kits DESC, predicted_kits DESC, district) AS INTEGER) AS rank,
   district, risk_level, shortage_kits, predicted_kits
 FROM alloc WHERE risk_level IN ('High', 'Medium')"""
 
-SQL["top_drivers"] = """SELECT model_run, rank, replace(replace(feature, 'num__', ''), 'cat__', '') AS feature,
+TOP_DRIVERS_SQL = """SELECT model_run, rank, replace(replace(feature, 'num__', ''), 'cat__', '') AS feature,
   importance
 FROM (
   SELECT model_run, feature, importance,
@@ -533,25 +531,25 @@ FROM (
   FROM (SELECT DISTINCT model_run, feature, importance FROM run_importances))
 WHERE rank <= 15"""
 
-SQL["holdout_errors"] = f"""WITH {MATCHED_CTE}
+HOLDOUT_ERRORS_SQL = f"""WITH {MATCHED_CTE}
 SELECT model_run, date, timeperiod, district, object_id, mean_rain, sum_rain, inundation_pct,
   "Population_affected_Total", kits_required, CAST(round_even(q, 0) AS BIGINT) AS predicted_kits,
   CAST(abs(kits_required - CAST(round_even(q, 0) AS BIGINT)) AS BIGINT) AS absolute_error
 FROM matched"""
 
-SQL["regression_metrics"] = f"""WITH {MATCHED_CTE}
+REGRESSION_METRICS_SQL = f"""WITH {MATCHED_CTE}
 SELECT model_run, "MAE_kits", "RMSE_kits", "R2_all_rows", positive_target_rows_in_test, test_rows FROM (
   SELECT model_run, {_METRICS} FROM matched GROUP BY model_run)"""
 
-SQL["positive_mape"] = f"""WITH {MATCHED_CTE}
+POSITIVE_MAPE_SQL = f"""WITH {MATCHED_CTE}
 SELECT model_run, "MAPE_positive_months_percent" FROM (
   SELECT model_run, {_METRICS} FROM matched GROUP BY model_run)"""
 
-SQL["backtest_model_runs"] = f"""WITH {MATCHED_CTE}
+BACKTEST_MODEL_RUNS_SQL = f"""WITH {MATCHED_CTE}
 SELECT model_run, {_METRICS}, min(date) AS test_start_date, max(date) AS test_end_date
 FROM matched GROUP BY model_run"""
 
-SQL["district_backtest_errors"] = f"""WITH {MATCHED_CTE}
+DISTRICT_BACKTEST_ERRORS_SQL = f"""WITH {MATCHED_CTE}
 SELECT model_run, district, CAST(count(*) AS BIGINT) AS rows, sum(a) AS actual_kits, sum(q) AS predicted_kits,
   avg(abs(q - a)) AS mean_absolute_error, avg(q - a) AS mean_error
 FROM matched GROUP BY model_run, district"""
@@ -566,12 +564,12 @@ winners AS (
   WHERE rn = 1
 )"""
 
-SQL["stream_latest_revisions"] = f"""WITH {_LATEST_REVISION_CTE}
+STREAM_LATEST_REVISIONS_SQL = f"""WITH {_LATEST_REVISION_CTE}
 SELECT object_id, date, revision_id, revised_at, source, max_rain, mean_rain, sum_rain, inundation_pct,
   "Population_affected_Total"
 FROM winners"""
 
-SQL["merge_panel_revisions"] = f"""WITH {CLEAN_PANEL_CTE},
+MERGE_PANEL_REVISIONS_SQL = f"""WITH {CLEAN_PANEL_CTE},
 {_LATEST_REVISION_CTE},
 merged AS (
   SELECT c.object_id, c.date, c.district,
@@ -588,6 +586,68 @@ SELECT object_id, date, district, max_rain, mean_rain, sum_rain, inundation_pct,
 FROM merged"""
 
 
+# Query name to the statement of what it returns.
+SQL: dict[str, str] = {
+    "clean_panel": CLEAN_PANEL_SQL,
+    "normalize_keys": NORMALIZE_KEYS_SQL,
+    "coerce_numeric": COERCE_NUMERIC_SQL,
+    "parse_period": PARSE_PERIOD_SQL,
+    "population_density": POPULATION_DENSITY_SQL,
+    "demand_target": DEMAND_TARGET_SQL,
+    "validate_raw_panel": VALIDATE_RAW_PANEL_SQL,
+    "entity_month_gaps": ENTITY_MONTH_GAPS_SQL,
+    "calendar_features": CALENDAR_FEATURES_SQL,
+    "lag_features": LAG_FEATURES_SQL,
+    "rolling_features": ROLLING_FEATURES_SQL,
+    "rolling_features_prior": ROLLING_FEATURES_PRIOR_SQL,
+    "attach_centroids": ATTACH_CENTROIDS_SQL,
+    "prepare_training_table": PREPARE_TRAINING_TABLE_SQL,
+    "stream_clean_panel": STREAM_CLEAN_PANEL_SQL,
+    "refresh_latest_month_features": REFRESH_LATEST_MONTH_FEATURES_SQL,
+    "panel_profile": PANEL_PROFILE_SQL,
+    "describe_measures": DESCRIBE_MEASURES_SQL,
+    "group_history": GROUP_HISTORY_SQL,
+    "top_historical_demand": TOP_HISTORICAL_DEMAND_SQL,
+    "time_split": TIME_SPLIT_SQL,
+    "ratio_split": RATIO_SPLIT_SQL,
+    "split_summary": SPLIT_SUMMARY_SQL,
+    "impute_mode": IMPUTE_MODE_SQL,
+    "one_hot_vocabulary": ONE_HOT_VOCABULARY_SQL,
+    "impute_median": IMPUTE_MEDIAN_SQL,
+    "next_period": NEXT_PERIOD_SQL,
+    "latest_per_entity": LATEST_PER_ENTITY_SQL,
+    "seasonal_quantile_entity": SEASONAL_QUANTILE_ENTITY_SQL,
+    "seasonal_quantile_group": SEASONAL_QUANTILE_GROUP_SQL,
+    "global_quantile": GLOBAL_QUANTILE_SQL,
+    "hierarchical_fallback": HIERARCHICAL_FALLBACK_SQL,
+    "build_forecast_input": BUILD_FORECAST_INPUT_SQL,
+    "entity_predictions": ENTITY_PREDICTIONS_SQL,
+    "group_rollup": GROUP_ROLLUP_SQL,
+    "risk_thresholds": RISK_THRESHOLDS_SQL,
+    "prediction_bounds": PREDICTION_BOUNDS_SQL,
+    "risk_level": RISK_LEVEL_SQL,
+    "stock_estimate": STOCK_ESTIMATE_SQL,
+    "shortage_action": SHORTAGE_ACTION_SQL,
+    "playbook_action": PLAYBOOK_ACTION_SQL,
+    "allocate_from_scores": ALLOCATE_FROM_SCORES_SQL,
+    "filter_forecast": FILTER_FORECAST_SQL,
+    "map_points": MAP_POINTS_SQL,
+    "forecast_kpis": FORECAST_KPIS_SQL,
+    "forecast_domains": FORECAST_DOMAINS_SQL,
+    "top_need": TOP_NEED_SQL,
+    "forecast_table": FORECAST_TABLE_SQL,
+    "priority_list": PRIORITY_LIST_SQL,
+    "top_drivers": TOP_DRIVERS_SQL,
+    "holdout_errors": HOLDOUT_ERRORS_SQL,
+    "regression_metrics": REGRESSION_METRICS_SQL,
+    "positive_mape": POSITIVE_MAPE_SQL,
+    "backtest_model_runs": BACKTEST_MODEL_RUNS_SQL,
+    "district_backtest_errors": DISTRICT_BACKTEST_ERRORS_SQL,
+    "stream_latest_revisions": STREAM_LATEST_REVISIONS_SQL,
+    "merge_panel_revisions": MERGE_PANEL_REVISIONS_SQL,
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     return dict(SQL)
