@@ -43,17 +43,16 @@ def entity_predictions(scored: DataFrame, score_col: str = "raw_prediction") ->
 def group_rollup(entity_preds: DataFrame, keys=(RUN, "date"), spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """District totals per run and month.
 
-    Labels and coordinates agree within a district, so any row's value is
-    kept. Means are unweighted over rows; the population sum skips nulls and
-    is 0 when all are null. All aggregates combine map-side, so a hot district
-    is reduced before the shuffle.
+    Means are unweighted over rows; the population sum skips nulls and is 0
+    when all are null. The numeric aggregates and the distinct circle count
+    are hash aggregates that combine map-side, so a hot district is reduced
+    before the shuffle. Labels and coordinates agree within a district; they
+    are taken from their deduplicated set (a handful of rows per district,
+    the smallest if they ever differ) and joined back on the same keys.
     """
     k = [c for c in keys if c in entity_preds.columns]
-    return entity_preds.groupBy(*k, spec.group).agg(
-        F.first(spec.period, ignorenulls=True).alias(spec.period),
-        F.first("forecast_scenario", ignorenulls=True).alias("forecast_scenario"),
-        F.first("latitude", ignorenulls=True).alias("latitude"),
-        F.first("longitude", ignorenulls=True).alias("longitude"),
+    g = [*k, spec.group]
+    numbers = entity_preds.groupBy(*g).agg(
         F.count_distinct(spec.entity).alias("revenue_circles"),
         F.avg("mean_rain").alias("mean_rain"),
         F.sum("sum_rain").alias("sum_rain"),
@@ -61,6 +60,12 @@ def group_rollup(entity_preds: DataFrame, keys=(RUN, "date"), spec: PanelSpec =
         F.coalesce(F.sum(spec.population), F.lit(0.0)).alias("population"),
         F.sum(P).cast("long").alias(P),
     )
+    label_cols = [spec.period, "forecast_scenario", "latitude", "longitude"]
+    pick = Window.partitionBy(*g).orderBy(*[F.col(c).asc_nulls_last() for c in label_cols])
+    labels = (entity_preds.select(*g, *label_cols).distinct()
+              .withColumn("_pick", F.row_number().over(pick)).where(F.col("_pick") == 1).drop("_pick"))
+    return numbers.join(labels, g).select(
+        *g, *label_cols, "revenue_circles", "mean_rain", "sum_rain", "inundation_pct", "population", P)
 
 
 def risk_thresholds(groups: DataFrame, keys=(RUN, "date"), spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
