@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reliefcast.functions.scalars import period_key
 from reliefcast.operators.clean import clean_rows
-from reliefcast.sources.tables import overwrite_partitions, path_exists
+from reliefcast.sources.tables import overwrite_partitions, write_table
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 from reliefcast.streaming.sink import parquet_stream, upsert_by_month
 
@@ -28,20 +28,22 @@ OUTPUT_COLUMNS = ["object_id", "district", "timeperiod", "date", "mean_rain", "s
                   "affected_population", "kits_required"]
 
 
-def panel_state_updates(cleaned: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Streaming aggregate per circle-month: smallest and largest cleaned row, record count."""
+def panel_state(cleaned: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per circle-month: smallest and largest cleaned row and the record count."""
     row = F.struct(*[F.col(c) for c in cleaned.columns])
     return cleaned.groupBy(spec.entity, spec.date).agg(
         F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_records"))
 
 
 def run_clean_panel_stream(spark: SparkSession, source: str, root: str, spec: PanelSpec = DEFAULT_SPEC,
-                           max_files_per_trigger: int = 1, available_now: bool = True) -> DataFrame:
+                           max_files_per_trigger: int = 1, available_now: bool = True):
     """Run the stream over the raw Parquet files at ``source``; return the clean table.
 
-    ``root`` holds the checkpoint, the landing table of cleaned records
-    (written per batch id, so a replay overwrites rather than duplicates),
-    the clean table and the quarantine table.
+    ``root`` holds the query checkpoint, the landing table of cleaned records
+    (one folder per batch id, so a replayed batch overwrites its own records),
+    the clean table and the quarantine table. With ``available_now`` the
+    stream processes what is there and the clean table is returned; otherwise
+    the running query is returned.
     """
     clean_path = os.path.join(root, "clean_panel")
     landing = os.path.join(root, "landing")
@@ -49,37 +51,33 @@ def run_clean_panel_stream(spark: SparkSession, source: str, root: str, spec: Pa
     stream = parquet_stream(spark, source, max_files_per_trigger)
     cleaned = clean_rows(stream, spec)
     columns = cleaned.columns
+    key = [spec.entity, spec.date]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        records = batch.withColumn("_month", period_key(F.col(spec.date)))
+        write_table(records, os.path.join(landing, f"_batch={batch_id}"), "_month")
+        touched = spark.read.parquet(os.path.join(landing, f"_batch={batch_id}")).select(*key, "_month").distinct()
+        months = [r[0] for r in touched.select("_month").distinct().collect()]
+        if not months:
+            return
+        landed = spark.read.parquet(landing).where(F.col("_month").isin(months)).drop("_batch")
+        # every record ever landed for the touched circle-months, whichever batch brought it
+        history = landed.join(touched.select(*key), key, "left_semi").select(*columns)
+        state = panel_state(history, spec)
         # A conflicting circle-month stays in the table as a tombstone
         # (_live false), so its month is rewritten even if no live row is left.
-        rows = batch.select(*[F.col(f"_lo.{c}").alias(c) for c in columns],
-                            F.col("_lo").eqNullSafe(F.col("_hi")).alias("_live"))
-        rows = rows.withColumn("_month", period_key(F.col(spec.date))).persist()
-        try:
-            upsert_by_month(rows, clean_path, [spec.entity, spec.date], "_month")
-            months = [r[0] for r in rows.where(~F.col("_live")).select("_month").distinct().collect()]
-            if months and path_exists(spark, landing):
-                dead = (spark.read.parquet(clean_path).where(F.col("_month").isin(months) & ~F.col("_live"))
-                        .select(spec.entity, spec.date))
-                landed = spark.read.parquet(landing).where(F.col("_month").isin(months))
-                aside = landed.join(dead, [spec.entity, spec.date], "left_semi")
-                overwrite_partitions(aside.checkpoint(), quarantine, "_month")
-        finally:
-            rows.unpersist()
+        rows = (state.select(*[F.col(f"_lo.{c}").alias(c) for c in columns],
+                             F.col("_lo").eqNullSafe(F.col("_hi")).alias("_live"))
+                .withColumn("_month", period_key(F.col(spec.date))).checkpoint())
+        upsert_by_month(rows, clean_path, key, "_month")
+        dead = (spark.read.parquet(clean_path).where(F.col("_month").isin(months) & ~F.col("_live"))
+                .select(*key))
+        aside = landed.join(dead, key, "left_semi")
+        overwrite_partitions(aside.checkpoint(), quarantine, "_month")
 
-    # Two queries over the same files: one lands every cleaned record (the file
-    # sink commits each batch exactly once), one folds records into the state.
-    state_stream = panel_state_updates(cleaned, spec)
-    landing_query = (cleaned.withColumn("_month", period_key(F.col(spec.date))).writeStream
-                     .option("checkpointLocation", os.path.join(root, "checkpoint_landing"))
-                     .partitionBy("_month").format("parquet").option("path", landing))
-    state_query = (state_stream.writeStream.outputMode("update")
-                   .option("checkpointLocation", os.path.join(root, "checkpoint_state"))
-                   .foreachBatch(upsert))
+    writer = (cleaned.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+              .foreachBatch(fold))
     if available_now:
-        landing_query.trigger(availableNow=True).start().awaitTermination()
-        state_query.trigger(availableNow=True).start().awaitTermination()
+        writer.trigger(availableNow=True).start().awaitTermination()
         return spark.read.parquet(clean_path).where(F.col("_live")).select(*OUTPUT_COLUMNS)
-    return (landing_query.trigger(processingTime="1 minute").start(),
-            state_query.trigger(processingTime="1 minute").start())
+    return writer.trigger(processingTime="1 minute").start()
