@@ -76,3 +76,27 @@ def test_clean_panel_stream_equals_the_batch_clean_panel(spark, data_root, scrat
         ["object_id", "date"]).count() == 0
     quarantine = spark.read.parquet(os.path.join(scratch, "state", "quarantine"))
     assert quarantine.where(F.col("object_id") == key).count() >= 2
+
+
+def test_clean_panel_stream_resumes_and_a_late_conflict_retracts_a_published_row(spark, data_root, scratch):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "circle_months.parquet"))
+    first = raw.limit(1)
+    # made-up conflicting repeat of an already published circle-month, arriving after a restart
+    conflict = first.withColumn("sum_rain", F.col("sum_rain") + 7.0)
+    batches = os.path.join(scratch, "batches")
+    _split_into_files(raw, batches, 2, seed=9)
+    conflict.coalesce(1).write.parquet(os.path.join(batches, "part-late"))
+    stream_in = os.path.join(scratch, "raw")
+    names = sorted(os.listdir(batches))
+    for f in names[:2]:
+        _land(os.path.join(batches, f), stream_in)
+    state = os.path.join(scratch, "state")
+    before = run_clean_panel_stream(spark, stream_in, state)
+    key = first.select("object_id", F.to_date(F.regexp_replace("timeperiod", "_", "-"), "yyyy-M").alias("date"))
+    assert before.join(key, ["object_id", "date"]).count() == 1
+    _land(os.path.join(batches, names[2]), stream_in)
+    after = run_clean_panel_stream(spark, stream_in, state)
+    want = clean.clean_panel(raw.unionByName(conflict))
+    cols = ["object_id", "date", "district", "mean_rain", "kits_required"]
+    assert _as_set(after, cols) == _as_set(want, cols)
+    assert after.join(key, ["object_id", "date"]).count() == 0
