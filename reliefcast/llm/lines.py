@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .scratch import stored
+from .scratch import read_table, stored
 
 _BLANKS = " \t\n\x0b\x0c\r"
 
@@ -59,7 +59,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many went as repeats, and the digest of the text that stays."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     out = drop_shared_lines(docs, counts=("n_lines", "n_dropped"))
     return out.select("doc_id", "n_lines", "n_dropped",
                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +30,18 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     path = new_folder(df.sparkSession, what) + "/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, after :func:`share_package`."""
+    share_package(spark)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where this process did.
+
+    Without it, a session started in another folder can't run the package's
+    functions. On a cluster the package has to be installed on the executors.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
