@@ -216,3 +216,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, below: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns included, whose toxicity is below the bound; null texts count as empty."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches):
+        model, fold = shared.value, Folder()
+        match = model.lexicon.matcher()
+        for batch in batches:
+            texts = batch.column(place)
+            yield batch.filter(pa.array([model.probability(_features(*match(fold(t.as_py() or "")))) < below
+                                         for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
