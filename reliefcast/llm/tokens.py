@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import os
 import re
+from unicodedata import is_normalized
 
 import numpy as np
 
-#: Characters that Python's str.split() drops but tokenizers don't take for white space.
-_NOT_SPACE = re.compile("[\x1c-\x1f]")
-#: Words whose ids a worker remembers; it starts anew when there are more.
-MOST_WORDS = 400_000
+#: Runs of letters and digits, and runs of signs.
+_PART = re.compile(r"[^\W_]+|[^\w\s]+(?:_+[^\w\s]*)*|_+(?:[^\w\s]+_*)*")
+#: What would make a part depend on its neighbours, or on Python's view of white space and case.
+_BOUND = re.compile("['\x1c-\x1f\u03a3\u0130]")
+#: Parts whose ids a worker remembers; it starts anew when there are more.
+MOST_PARTS = 1_000_000
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and so treats every word by itself.
+class TextEncoder:
+    """Encodes texts with a tokenizer, each run of letters, digits or signs only once.
 
-    A corpus repeats most of its words, and a worker encodes each only once.
+    That is right for tokenizers that lower-case, drop white space and part
+    letters from signs; for others whole texts are encoded, as is any text with
+    a special token, an apostrophe's contraction or unusual characters.
     ``definition`` is the tokenizer's JSON. Ids are little-endian 32-bit.
     """
 
@@ -25,31 +30,41 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        probe = "Ab-cd, EF12  gh_i .J\tk(lm)."
+        self.in_parts = self._joined(probe) == self._encode([probe])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str) -> bytes:
-        if _NOT_SPACE.search(text):
-            return self._encode([text])[0]
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
+    def _joined(self, text: str) -> bytes:
+        parts = _PART.findall(text.lower())
+        new = list(set(parts).difference(self.known))
         if new:
-            if len(self.known) + len(new) > MOST_WORDS:
+            if len(self.known) + len(new) > MOST_PARTS:
                 self.known.clear()
-                new = list(set(words))
+                new = list(set(parts))
             self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, parts))
+
+    def __call__(self, text: str) -> bytes:
+        if not self.in_parts or any(t in text for t in self.special) or not is_normalized("NFC", text):
+            return self._encode([text])[0]
+        if not _BOUND.search(text):
+            return self._joined(text)
+        # Words with such characters are encoded whole; white space always parts them.
+        return b"".join(self._encode([w])[0] if _BOUND.search(w) else self._joined(w)
+                        for w in re.findall(r"(?:[^\s]|[\x1c-\x1f])+", text))
 
 
-_encoders: dict[int, WordEncoder] = {}
+_encoders: dict[int, TextEncoder] = {}
 
 
-def encoder(definition: str) -> WordEncoder:
+def encoder(definition: str) -> TextEncoder:
     """The worker's encoder for a tokenizer, kept between tasks."""
     key = hash(definition)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = WordEncoder(definition)
+        _encoders[key] = TextEncoder(definition)
     return _encoders[key]
