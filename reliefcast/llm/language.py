@@ -8,7 +8,6 @@ likeliest.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .scratch import read_table, stored
+from .shingles import slices
 
 #: Runs of letters; everything else separates words.
 WORD = re.compile(r"[^\W\d_]+")
@@ -27,8 +27,9 @@ WORD = re.compile(r"[^\W\d_]+")
 BEGIN = "▁"
 #: Words whose probabilities a task remembers; it starts anew when there are more.
 MOST_WORDS = 300_000
-#: Multiplies probabilities once a character, so that long words neither vanish nor overflow.
+#: Multiplies a piece's probability for each of its characters, so that long words neither vanish nor overflow.
 SCALE = 16.0
+_POWERS = np.multiply.accumulate(np.full(256, 0xD6E8FEB86659FD93, np.uint64))
 
 
 def vocabulary(path: str | Path) -> list[str]:
@@ -52,50 +53,99 @@ def _cuts(word: str, pieces, longest: int, unknown):
     return out
 
 
+def _codes(words: list[str]) -> np.ndarray:
+    """The code points of words with their begin mark, one row each, padded with zeros."""
+    marked = np.array([BEGIN + w for w in words])
+    return marked.view(np.uint32).reshape(len(words), -1).astype(np.uint64)
+
+
 class Likelihood:
     """Log probabilities of words in every language, summed over their segmentations."""
 
     def __init__(self, pieces: dict[str, tuple[float, ...]], unknown: tuple[float, ...]):
-        self.pieces, self.unknown = pieces, unknown
         self.longest = max(map(len, pieces), default=1)
+        names = [BEGIN + p for p in pieces] or [BEGIN]
+        codes = _codes(list(pieces) or [""])[:, 1:]
+        hashes = np.zeros(len(names), np.uint64)
+        for i in range(codes.shape[1]):
+            # As substrings are hashed below: from the last character to the first.
+            size = np.array([len(n) - 1 for n in names])
+            at = size - 1 - i
+            hashes += np.where(at >= 0, codes[np.arange(len(names)), at] * _POWERS[i], np.uint64(0))
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        # The last two rows: a character outside the vocabulary, and a longer substring outside it.
+        probabilities = np.array([*pieces.values(), unknown]) if pieces else np.array([unknown, unknown])
+        probabilities *= SCALE ** np.array([*map(len, pieces or [""]), 1])[:, None]
+        self.rows = np.concatenate([probabilities[order], probabilities[-1:], np.zeros((1, len(unknown)))])
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self._slot(self.hashes)] = True
         self.place: dict[str, int] = {}
-        self.table = np.empty((1024, len(unknown)))
-
-    def of_word(self, word: str) -> list[float]:
-        logs = []
-        cuts = _cuts(word, self.pieces, self.longest, self.unknown)
-        for k in range(len(self.unknown)):
-            forward, lost = [1.0], 0.0
-            for found in cuts:
-                total = 0.0
-                for begin, p in found:
-                    total += forward[begin] * p[k]
-                forward.append(total * SCALE)
-                if not 1e-90 < forward[-1] < 1e90:  # only in very long words
-                    by = forward[-1]
-                    near = max(0, len(forward) - self.longest)
-                    forward[near:] = [f / by for f in forward[near:]]
-                    lost += math.log(by)
-            logs.append(math.log(forward[-1]) + lost)
-        return logs
-
-    def of_text(self, text: str) -> np.ndarray | None:
-        """The sums over a text's words, or None if it has no letter."""
-        words = WORD.findall(text.lower())
-        if not words:
-            return None
-        place = self.place
-        new = [w for w in set(words) if w not in place]
+        self.table = np.empty((0, len(unknown)))
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+
+    def _pieces(self, hashes: np.ndarray, single: bool) -> np.ndarray:
+        """The probability row of each substring."""
+        found = np.full(len(hashes), len(self.rows) - (2 if single else 1))
+        try_ = np.flatnonzero(self.maybe[self._slot(hashes)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[try_]), len(self.hashes) - 1)
+        same = self.hashes[at] == hashes[try_]
+        found[try_[same]] = at[same]
+        return found
+
+    def of_words(self, words: list[str]) -> np.ndarray:
+        """One row of log probabilities per word; words of similar length go through the forward pass together."""
+        out = np.empty((len(words), self.rows.shape[1]))
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        while order:
+            width = len(words[order[-1]]) + 1
+            some = order[-max(1, 200_000 // width):]
+            del order[-len(some):]
+            out[some] = self._forward([words[i] for i in some])
+        return out
+
+    def _forward(self, words: list[str]) -> np.ndarray:
+        """``words`` are in order of length, so that those still going on are always the last rows."""
+        sizes = np.array([len(w) + 1 for w in words])
+        codes = _codes(words).T
+        out, lost = np.zeros((2, len(words), self.rows.shape[1]))
+        forward = [np.ones_like(out)]
+        for end in range(1, sizes[-1] + 1):
+            on = int(np.searchsorted(sizes, end))  # rows before are complete
+            total = np.zeros_like(out)
+            hashes = np.zeros(len(words) - on, np.uint64)
+            for k in range(min(end, self.longest)):
+                hashes += codes[end - 1 - k, on:] * _POWERS[k]
+                total[on:] += forward[-1 - k][on:] * self.rows[self._pieces(hashes, k == 0)]
+            forward = [*forward[-self.longest:], total]
+            done = slice(on, int(np.searchsorted(sizes, end, "right")))
+            out[done] = np.log(total[done]) + lost[done]
+            if end % 32 == 0:  # keep very long words within range
+                by = np.where(total > 0, total, 1.0)
+                forward = [f / by for f in forward]
+                lost += np.log(by)
+        return out
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Work out the words of ``texts`` that aren't remembered yet."""
+        new = {w for words in texts for w in words}.difference(self.place)
+        if len(self.place) + len(new) > MOST_WORDS:
+            self.place.clear()
+            self.table = self.table[:0]
+            new = {w for words in texts for w in words}
         if new:
-            if len(place) + len(new) > MOST_WORDS:
-                place.clear()
-                new = list(set(words))
-            while len(place) + len(new) > len(self.table):
-                self.table = np.concatenate([self.table, np.empty_like(self.table)])
-            for w in new:
-                self.table[len(place)] = self.of_word(w)
-                place[w] = len(place)
-        return self.table[[place[w] for w in words]].sum(axis=0)
+            new = list(new)
+            self.place.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+            self.table = np.concatenate([self.table, self.of_words(new)])
+
+    def of_texts(self, texts: list[str]) -> list[np.ndarray | None]:
+        """For each text the sums over its words, or None if it has no letter."""
+        split = [WORD.findall(t.lower()) for t in texts]
+        self.learn(split)
+        return [self.table[[self.place[w] for w in words]].sum(axis=0) if words else None for words in split]
 
 
 def _expected(model, languages: list[str]):
@@ -111,13 +161,13 @@ def _expected(model, languages: list[str]):
                 cuts = _cuts(word, pieces, longest, unknown)
                 forward = [1.0]
                 for found in cuts:
-                    forward.append(SCALE * sum(forward[b] * p[k] for b, p in found))
+                    forward.append(sum(forward[b] * p[k] * SCALE ** (len(forward) - b) for b, p in found))
                 after = [0.0] * len(forward)
                 after[-1] = 1.0
                 marked = BEGIN + word
                 for end in range(len(cuts), 0, -1):
                     for b, p in cuts[end - 1]:
-                        share = SCALE * p[k] * after[end]
+                        share = SCALE ** (end - b) * p[k] * after[end]
                         after[b] += share
                         sums[lang, marked[b:end]] += n * share * forward[b] / forward[-1]
         if sums:
@@ -184,13 +234,13 @@ def identify_language(docs: DataFrame, model, id_col: str = "doc_id", text_col:
         likelihood = Likelihood(*shared.value)
         for batch in batches:
             names, scores = [], []
-            for text in batch.column("text"):
-                logs = likelihood.of_text(text.as_py() or "") if languages else None
-                if logs is None:
-                    names.append("und"), scores.append(0.0)
-                else:
-                    best = int(np.argmax(logs))
-                    names.append(languages[best]), scores.append(float(1 / np.exp(logs - logs[best]).sum()))
+            for part in slices(batch, "text"):
+                for logs in likelihood.of_texts([t or "" for t in part.column("text").to_pylist()]):
+                    if logs is None or not languages:
+                        names.append("und"), scores.append(0.0)
+                    else:
+                        best = int(np.argmax(logs))
+                        names.append(languages[best]), scores.append(float(1 / np.exp(logs - logs[best]).sum()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names, pa.string()),
                                               pa.array(scores, pa.float64())], names=["id", "lang_pred", "score"])
 
