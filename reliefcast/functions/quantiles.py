@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reliefcast.sources.tables import bounded_broadcast, ensure_checkpoint_dir
+from reliefcast.sources.tables import ensure_checkpoint_dir
 
 APPROX_ACCURACY = 10_000
 # Largest group (values of one column) that ``percentile`` may hold in one task.
@@ -87,7 +87,7 @@ def rank_selected_quantiles(df: DataFrame, group_cols, value_cols, levels,
     )
     running = Window.partitionBy("_pid", *key).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     spans = (ranged.withColumn("_end_local", F.sum("_cnt").over(running))
-             .join(bounded_broadcast(offsets), ["_pid", *key])
+             .join(offsets, ["_pid", *key])
              .withColumn("_end", F.col("_offset") + F.col("_end_local"))
              .withColumn("_start", F.col("_end") - F.col("_cnt"))
              .withColumn("_level", F.explode(F.array(*[F.lit(float(q)) for q in levels])))

@@ -23,11 +23,16 @@ EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # A month key: four-digit year, '_' or '-', then a one- or two-digit month.
-PERIOD_TEXT = r"^([0-9]{4})[_-]([0-9]{1,2})$"
+PERIOD_TEXT = r"^([0-9]{4})[_-]([0-9]{1,2})\z"
 
 MISSING_GROUP = "NAN"
 
 
+def column(name: str) -> Column:
+    """A column by its exact name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def strip_white_space(c: Column) -> Column:
     """Remove Unicode white space at both ends; inner spaces stay."""
     return F.regexp_replace(c, EDGE_WHITE_SPACE, "")

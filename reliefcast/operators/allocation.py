@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefcast.functions.scalars import clip_at_zero, round_half_even
-from reliefcast.sources.tables import bounded_broadcast
 from reliefcast.spec import (
     ACTION_SHORTAGE, ACTION_SUFFICIENT, DEFAULT_SPEC, FORECAST_NOTE, PLAYBOOK_HIGH_COVERED,
     PLAYBOOK_HIGH_SHORTAGE, PLAYBOOK_LOW, PLAYBOOK_MEDIUM, PanelSpec,
@@ -124,7 +123,7 @@ def run_mae(groups: DataFrame, runs: DataFrame | None, keys, spec: PanelSpec = D
     """Attach the holdout MAE of each row's run as ``_mae``; the default when unknown."""
     if runs is None or RUN not in keys:
         return groups.withColumn("_mae", F.lit(float(spec.default_mae)))
-    mae = bounded_broadcast(runs.select(RUN, F.col("MAE_kits").alias("_mae_run")).dropDuplicates([RUN]))
+    mae = runs.select(RUN, F.col("MAE_kits").alias("_mae_run")).dropDuplicates([RUN])
     return (groups.join(mae, RUN, "left")
             .withColumn("_mae", F.coalesce(F.col("_mae_run"), F.lit(float(spec.default_mae))))
             .drop("_mae_run"))

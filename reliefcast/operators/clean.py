@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reliefcast.functions.scalars import (
-    canonical_group, coerce_to_number, kits_for, period_key, period_start, safe_ratio,
+    column, canonical_group, coerce_to_number, kits_for, period_key, period_start, safe_ratio,
 )
 from reliefcast.sources.tables import require_columns
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
@@ -85,18 +85,18 @@ def clean_rows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     out = []
     for c in raw.columns:
         if c == spec.entity:
-            out.append(F.col(c).cast("string").alias(c))
+            out.append(column(c).cast("string").alias(c))
         elif c == spec.group:
-            out.append(canonical_group(F.col(c)).alias(c))
+            out.append(canonical_group(column(c)).alias(c))
         elif c == spec.period:
-            out.append(period_key(period_start(F.col(c))).alias(c))
-            out.append(period_start(F.col(c)).alias(spec.date))
+            out.append(period_key(period_start(column(c))).alias(c))
+            out.append(period_start(column(c)).alias(spec.date))
         elif c in spec.text_columns:
-            out.append(F.col(c).cast("string").alias(c))
+            out.append(column(c).cast("string").alias(c))
         elif c == spec.date:
             continue
         else:
-            out.append(coerce_to_number(F.col(c), _is_text(raw, c)).alias(c))
+            out.append(coerce_to_number(column(c), _is_text(raw, c)).alias(c))
     cleaned = raw.select(*out)
     return cleaned.withColumns({
         "population_density": population_density(F.col(spec.population), F.col(spec.area)),
@@ -113,7 +113,7 @@ def distinct_rows(cleaned: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     by entity and ordered by date, so the lag features that follow reuse its
     exchange and sort.
     """
-    keys = cleaned.columns
+    keys = [column(c) for c in cleaned.columns]
     peers = (Window.partitionBy(spec.entity).orderBy(spec.date)
              .rangeBetween(Window.currentRow, Window.currentRow))
     return (cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias(COPIES))

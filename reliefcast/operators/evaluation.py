@@ -87,7 +87,8 @@ def metric_columns(actual: str = "_actual", score: str = "_score") -> dict[str,
     n = F.count(F.lit(1))
     ss_res = F.sum(err * err)
     ss_tot = F.var_pop(a) * n
-    r2 = (F.when(ss_tot > 0, F.lit(1.0) - ss_res / ss_tot)
+    # Rounding can leave equal actuals a tiny variance, so it can't tell them apart.
+    r2 = (F.when(F.min(a) < F.max(a), F.lit(1.0) - ss_res / ss_tot)
           .when(F.max(F.abs(err)) == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
     mape = F.avg(F.when(a > 0, F.abs(err) / a)) * 100.0
     return {

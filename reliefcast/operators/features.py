@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reliefcast.sources.tables import bounded_broadcast
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -97,7 +96,7 @@ def with_window_features(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
 
 def centroid_lookup(centroids: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Group coordinates, broadcast when the table is small."""
-    return bounded_broadcast(centroids.select(spec.group, "latitude", "longitude"))
+    return centroids.select(spec.group, "latitude", "longitude")
 
 
 def with_centroids(df: DataFrame, centroids: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefcast.functions.quantiles import rank_selected_quantiles
-from reliefcast.sources.tables import bounded_broadcast
 from reliefcast.spec import DEFAULT_SPEC, SCENARIO_NOT_RECORDED, PanelSpec
 
 RUN = "model_run"
@@ -23,13 +22,15 @@ DESCRIBED_MEASURES = ("mean_rain", "inundation_pct", "Population_affected_Total"
 def filter_forecast(alloc: DataFrame, districts, risks, date: str, run: str | None = None) -> DataFrame:
     """Allocation rows of one month whose district and risk are in the given lists.
 
-    Matching is exact. An empty list selects nothing.
+    Matching is exact. An empty list selects nothing; None as ``districts``
+    selects them all.
     """
-    districts, risks = list(districts), list(risks)
-    if not districts or not risks:
+    risks = list(risks)
+    if not risks or (districts is not None and not list(districts)):
         return alloc.limit(0)
-    cond = (F.col("district").isin(districts) & F.col("risk_level").isin(risks)
-            & (F.col("date") == F.to_date(F.lit(date))))
+    cond = F.col("risk_level").isin(risks) & (F.col("date") == F.to_date(F.lit(date)))
+    if districts is not None:
+        cond = cond & F.col("district").isin(list(districts))
     if run is not None:
         cond = cond & (F.col(RUN) == run)
     return alloc.where(cond)
@@ -168,7 +169,7 @@ def describe_measures(table: DataFrame, measures=DESCRIBED_MEASURES, approx: boo
         picked = rank_selected_quantiles(long, ["measure"], ["value"], levels)
         qs = (picked.groupBy("measure").pivot("level", levels).agg(F.first("value"))
               .withColumnsRenamed({"0.25": "p25", "0.5": "p50", "0.75": "p75"}))
-    return (moments.join(bounded_broadcast(qs), "measure", "left")
+    return (moments.join(qs, "measure", "left")
             .select("measure", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 

@@ -30,10 +30,13 @@ def dated_revisions(revisions: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Dat
 
 def latest_revisions(revisions: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The winning revision per circle-month, its columns as received."""
-    rev = dated_revisions(revisions, spec)
+    return newest(dated_revisions(revisions, spec), [spec.entity, spec.date])
+
+
+def newest(revisions: DataFrame, keys) -> DataFrame:
+    """The winning row of each key among dated revisions."""
     winner = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("_w")
-    return (rev.groupBy(spec.entity, spec.date).agg(winner)
-            .select(spec.entity, spec.date, *[F.col(f"_w.{c}").alias(c) for c in REVISION_COLUMNS]))
+    return revisions.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in REVISION_COLUMNS])
 
 
 def apply_revisions(panel: DataFrame, winners: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

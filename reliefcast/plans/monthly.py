@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from reliefcast.operators import allocation, clean, evaluation, features, model, scenario
 from reliefcast.sources.tables import (
-    path_exists, read_stage, require_columns, write_clustered, write_json_record, write_table,
+    read_stage, require_columns, table_exists, write_clustered, write_json_record, write_table,
 )
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 
@@ -64,7 +64,7 @@ def read_training(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC
 
 def _write_training(df: DataFrame, path: str, spec: PanelSpec, dynamic: bool = False) -> None:
     """Write (or, with ``dynamic``, replace the months of) the month-partitioned training table."""
-    write_clustered(df, path, spec.period, spec.entity, dynamic=dynamic and path_exists(df.sparkSession, path))
+    write_clustered(df, path, spec.period, spec.entity, dynamic=dynamic and table_exists(df.sparkSession, path))
 
 
 def prepare_training_table(spark: SparkSession, raw: DataFrame, centroids: DataFrame, paths: StagePaths,
@@ -163,8 +163,10 @@ def refresh_month(spark: SparkSession, stored: DataFrame, arriving: DataFrame, c
                                                           "latitude", "longitude"}
     base_cols = [c for c in arriving.columns if c not in derived]
     new_dates = arriving.select(spec.entity, spec.date)
-    before = (stored.join(new_dates.withColumnRenamed(spec.date, "_new_date"), spec.entity, "left_semi")
-              .select(*base_cols))
+    first_new = new_dates.groupBy(F.col(spec.entity).alias("_entity")).agg(F.min(spec.date).alias("_new_date"))
+    # A rerun finds the month in the store already; only what lies before it is history.
+    before = (stored.join(first_new, (F.col(spec.entity) == F.col("_entity")) & (F.col(spec.date) < F.col("_new_date")),
+                          "left_semi").select(*base_cols))
     recent = scenario.latest_rows(before, depth, spec).drop("_recency").withColumn("_is_new", F.lit(False))
     batch = arriving.select(*base_cols).withColumn("_is_new", F.lit(True))
     y0 = stored.select(F.col("year").alias("_y")).unionByName(

@@ -1,11 +1,12 @@
-"""The stored clean panel and its upserts.
-
-The panel is stored as Parquet partitioned by month (``timeperiod``). An
-upsert rewrites only the months it touches: their stored rows are read with
-partition pruning, merged, checkpointed (a reliable copy that cuts the
-lineage, since the job overwrites what it read) and written back with
-dynamic partition overwrite. Applying the same corrections again rewrites the
-same values, so reruns and restarts are idempotent.
+"""The stored clean panel with late corrections applied.
+
+Two tables are kept beside the corrected panel: the clean panel as it was
+given, and the newest correction received for each circle-month. A delivery
+of corrections updates the second, and the months it touches are rebuilt from
+both. So the result doesn't depend on the order or number of deliveries, and a
+correction's null values leave the panel's own values, not an older
+correction's. All tables are Parquet by month (``timeperiod``); only touched
+months are rewritten, and a stop at any point is made good by a rerun.
 """
 
 from __future__ import annotations
@@ -17,47 +18,53 @@ from pyspark.sql import functions as F
 
 from reliefcast.operators import revisions as rev_ops
 from reliefcast.sources.tables import (
-    ensure_checkpoint_dir, overwrite_partitions, path_exists, write_clustered, write_table,
+    finish_overwrite, overwrite_partitions, table_exists, write_clustered, write_table,
 )
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
+from reliefcast.streaming.sink import upsert_by_month
 
 STORE_COLUMNS = ["object_id", "date", "district", "max_rain", "mean_rain", "sum_rain", "inundation_pct",
                  "Population_affected_Total", "affected_population", "kits_required", "revision_id"]
 
 
-def init_store(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT_SPEC) -> None:
-    """Create the stored panel from a clean panel when it does not exist yet."""
-    if path_exists(panel.sparkSession, path):
-        return
-    rows = panel.withColumn("revision_id", F.lit(None).cast("long"))
-    write_clustered(rows, path, spec.period, spec.entity)
+def _table(root: str, name: str) -> str:
+    return os.path.join(root, name)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(_table(root, "panel"))
 
 
 def merge_revisions_into_store(spark: SparkSession, panel: DataFrame, revisions: DataFrame, root: str,
                                spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Apply the newest correction of each circle-month to the stored panel.
 
-    Corrections for circle-months absent from the store are written to
-    ``<root>/unmatched_revisions``. Returns the whole stored panel.
+    ``panel`` is stored at the first call; ``root`` belongs to that panel.
+    Corrections for circle-months absent from it are written to
+    ``<root>/unmatched_revisions``. Returns the whole corrected panel.
     """
-    ensure_checkpoint_dir(spark)
-    store_path = os.path.join(root, "panel")
-    init_store(panel, store_path, spec)
-    store = read_store(spark, store_path)
-    dated = rev_ops.dated_revisions(revisions, spec)
-    write_table(dated.join(store.select(spec.entity, spec.date), [spec.entity, spec.date], "left_anti"),
-                os.path.join(root, "unmatched_revisions"))
-    winners = rev_ops.latest_revisions(revisions, spec).join(
-        store.select(spec.entity, spec.date), [spec.entity, spec.date], "left_semi")
-    months = [r[0] for r in winners.select(F.date_format(spec.date, "yyyy_MM")).distinct().collect()]
+    base_path, newest_path, store_path = (_table(root, n) for n in ("clean_panel", "newest_revisions", "panel"))
+    if not table_exists(spark, base_path):
+        write_clustered(panel, base_path, spec.period, spec.entity)
+    base = spark.read.parquet(base_path)
+    if not table_exists(spark, store_path):
+        write_clustered(base.withColumn("revision_id", F.lit(None).cast("long")), store_path, spec.period, spec.entity)
+    finish_overwrite(spark, store_path, spec.period)
+    keys = [spec.entity, spec.date]
+    write_table(rev_ops.dated_revisions(revisions, spec).join(base.select(*keys), keys, "left_anti"),
+                _table(root, "unmatched_revisions"))
+    given = rev_ops.latest_revisions(revisions, spec).join(base.select(*keys), keys, "left_semi")
+    given = given.withColumn(spec.period, F.date_format(spec.date, "yyyy_MM"))
+    if table_exists(spark, newest_path):
+        finish_overwrite(spark, newest_path, spec.period)
+        known = spark.read.parquet(newest_path).join(given.select(*keys), keys, "left_semi")
+        given = rev_ops.newest(given.unionByName(known), keys).withColumn(
+            spec.period, F.date_format(spec.date, "yyyy_MM"))
+    months = [r[0] for r in given.select(spec.period).distinct().collect()]
     if months:
-        touched = store.where(F.col(spec.period).isin(months)).withColumnRenamed("revision_id", "_stored_rev")
-        merged = rev_ops.apply_revisions(touched, winners, spec)
-        merged = (merged.withColumn("revision_id", F.coalesce(F.col("revision_id"), F.col("_stored_rev")))
-                  .select(*store.columns).checkpoint())
-        overwrite_partitions(merged, store_path, spec.period)
-    return read_store(spark, store_path).select(*STORE_COLUMNS)
+        upsert_by_month(given, newest_path, keys, spec.period)
+        touched = base.where(F.col(spec.period).isin(months))
+        newest = spark.read.parquet(newest_path).where(F.col(spec.period).isin(months))
+        merged = rev_ops.apply_revisions(touched, newest, spec)
+        overwrite_partitions(merged.select(*base.columns, "revision_id"), store_path, spec.period)
+    return read_store(spark, root).select(*STORE_COLUMNS)

@@ -4,14 +4,14 @@
 ``circle_months``, ``circle_revisions``, ``district_centroids``, the stored
 scores ``circle_forecasts``, ``model_runs`` and ``run_importances``. Each
 function reads what it needs, runs the operators and returns a DataFrame.
-Jobs that write tables write them under the session's shared checkpoint
-folder (see :func:`reliefcast.sources.tables.workspace`), replacing what an
-earlier run wrote.
+Jobs that write tables write them to the folder that the session's
+``spark.reliefcast.output.dir`` names, or else under its shared checkpoint
+folder, replacing what an earlier run wrote.
 """
 
 from __future__ import annotations
 
-import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ from reliefcast.operators import scenario as scen_ops
 from reliefcast.functions.scalars import period_start
 from reliefcast.plans import monthly
 from reliefcast.sources.tables import (
-    CENTROIDS, FORECASTS, MODEL_RUNS, RAW_PANEL, REVISIONS, RUN_IMPORTANCES, read_stage, read_table,
-    workspace, write_table,
+    CENTROIDS, FORECASTS, MODEL_RUNS, RAW_PANEL, REVISIONS, RUN_IMPORTANCES, input_state, read_stage,
+    read_table, workspace, write_table,
 )
 from reliefcast.spec import DEFAULT_SPEC
 
@@ -84,7 +84,7 @@ def _stored(spark, d, what):
     Downstream jobs read the written table instead of re-cleaning the raw
     panel; the write also cuts the lineage they would otherwise repeat.
     """
-    key = (spark.sparkContext.applicationId, d, what)
+    key = (spark.sparkContext.applicationId, d, _state(spark, d), what)
     if key not in _STORED:
         paths = _paths(spark, "stage_tables", d)
         if what == "distinct_rows":
@@ -129,15 +129,27 @@ def _matched(spark, d):
     return eval_ops.match_scores(_forecasts(spark, d), _clean(spark, d), SPEC)
 
 
+#: Setting that names the folder where jobs keep their tables, for users who want to find them again.
+OUTPUT_SETTING = "spark.reliefcast.output.dir"
+
+
 def _paths(spark, name, d):
-    """Stage folders of one job for one input folder, private to this application.
+    """Stage folders of one job.
 
-    Within one application a job reruns in place (overwriting, or resuming
-    its streams); another application starts from empty folders.
+    With :data:`OUTPUT_SETTING` they are ``<that folder>/<job>``, whatever the
+    input. Otherwise they lie in the shared checkpoint folder, apart for each
+    state of the input files. Either way a job started again, also by another
+    application, overwrites its tables or resumes its streams.
     """
-    tag = hashlib.sha1(d.encode("utf-8")).hexdigest()[:10]
-    app = spark.sparkContext.applicationId
-    return monthly.StagePaths(workspace(spark, "runs", app, tag, name))
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    if root:
+        return monthly.StagePaths(os.path.join(root, name))
+    return monthly.StagePaths(workspace(spark, "runs", _state(spark, d), name))
+
+
+def _state(spark, d):
+    """Changes when any input table does, so that nothing derived from older files is used again."""
+    return input_state(spark, *[f"{d}/{t}.parquet" for t in (RAW_PANEL, CENTROIDS, REVISIONS)])
 
 
 _CYCLES: dict = {}
@@ -145,7 +157,7 @@ _CYCLES: dict = {}
 
 def _trained_cycle(spark, d):
     """Prepare and train once per application and input folder; reuse the saved bundle."""
-    key = (spark.sparkContext.applicationId, d)
+    key = (spark.sparkContext.applicationId, d, _state(spark, d))
     if key not in _CYCLES:
         paths = _paths(spark, "model_cycle", d)
         monthly.train_demand_model(spark, _training(spark, d), paths, SPEC)
@@ -340,9 +352,7 @@ def allocate_from_scores(spark: SparkSession, d: str) -> DataFrame:
 
 
 def filter_forecast(spark: SparkSession, d: str) -> DataFrame:
-    a = _allocation(spark, d)
-    every_district = [r[0] for r in a.select("district").distinct().collect()]
-    rows = report_ops.filter_forecast(a, every_district, VIEW_RISKS, VIEW_DATE, run=VIEW_RUN)
+    rows = report_ops.filter_forecast(_allocation(spark, d), None, VIEW_RISKS, VIEW_DATE, run=VIEW_RUN)
     return rows.select("model_run", "date", "district", "predicted_kits", "lower_bound_kits", "upper_bound_kits",
                        "risk_level", "current_stock_kits", "shortage_kits", "recommended_action")
 

@@ -8,6 +8,7 @@ a fresh private folder, so that tests and single-machine runs work.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -23,9 +24,6 @@ FORECASTS = "circle_forecasts"
 MODEL_RUNS = "model_runs"
 RUN_IMPORTANCES = "run_importances"
 
-# Default row bound for broadcasting a dimension table.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input table ``<data_dir>/<name>.parquet``.
@@ -114,9 +112,26 @@ def write_clustered(df: DataFrame, path: str, partition_by: str, within: str, dy
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+    """Replace only the partitions of ``path`` that ``df`` has rows for; survives a stop at any point.
+
+    The rows are first written beside the table, as ``<path>_pending``, so
+    ``df`` may read the table itself. A stop while partitions are being replaced
+    is made good by :func:`finish_overwrite`, which every writer calls first.
+    """
+    write_table(df, f"{path}_pending", partition_by)
+    finish_overwrite(df.sparkSession, path, partition_by)
+
+
+def finish_overwrite(spark: SparkSession, path: str, partition_by: str) -> None:
+    """Replace the partitions that a complete pending write has for ``path``, unless that was done."""
+    pending, done = f"{path}_pending", f"{path}_pending/_APPLIED"
+    if not table_exists(spark, pending) or path_exists(spark, done):
+        return
+    if any(name.endswith(".parquet") for name, _, _ in _files(spark, pending)):
+        (spark.read.parquet(pending).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(path))
+    fs, jpath = _file_system(spark, done)
+    fs.create(jpath, True).close()
 
 
 def read_stage(spark: SparkSession, path: str, columns=None) -> DataFrame:
@@ -125,21 +140,36 @@ def read_stage(spark: SparkSession, path: str, columns=None) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return fs.exists(jpath)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table's first write was committed; a stopped one leaves a folder without this mark."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
-    The check counts at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unmarked and the join shuffles as usual.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of every file at or below ``path``."""
+    fs, jpath = _file_system(spark, path)
+    out = []
+    files = fs.listFiles(jpath, True) if fs.exists(jpath) else None
+    while files is not None and files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return out
+
+
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A text that changes whenever a file below ``paths`` is added, removed or rewritten."""
+    found = sorted(f for path in paths for f in _files(spark, path))
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:

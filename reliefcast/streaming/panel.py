@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reliefcast.functions.scalars import period_key
 from reliefcast.operators.clean import clean_rows
-from reliefcast.sources.tables import overwrite_partitions, write_table
+from reliefcast.sources.tables import ensure_checkpoint_dir, finish_overwrite, overwrite_partitions, write_table
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 from reliefcast.streaming.sink import parquet_stream, upsert_by_month
 
@@ -36,7 +36,7 @@ def panel_state(cleaned: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
 
 
 def run_clean_panel_stream(spark: SparkSession, source: str, root: str, spec: PanelSpec = DEFAULT_SPEC,
-                           max_files_per_trigger: int = 1, available_now: bool = True):
+                           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Run the stream over the raw Parquet files at ``source``; return the clean table.
 
     ``root`` holds the query checkpoint, the landing table of cleaned records
@@ -45,6 +45,7 @@ def run_clean_panel_stream(spark: SparkSession, source: str, root: str, spec: Pa
     stream processes what is there and the clean table is returned; otherwise
     the running query is returned.
     """
+    ensure_checkpoint_dir(spark)
     clean_path = os.path.join(root, "clean_panel")
     landing = os.path.join(root, "landing")
     quarantine = os.path.join(root, "quarantine")
@@ -69,11 +70,12 @@ def run_clean_panel_stream(spark: SparkSession, source: str, root: str, spec: Pa
         rows = (state.select(*[F.col(f"_lo.{c}").alias(c) for c in columns],
                              F.col("_lo").eqNullSafe(F.col("_hi")).alias("_live"))
                 .withColumn("_month", period_key(F.col(spec.date))).checkpoint())
+        finish_overwrite(spark, quarantine, "_month")
         upsert_by_month(rows, clean_path, key, "_month")
         dead = (spark.read.parquet(clean_path).where(F.col("_month").isin(months) & ~F.col("_live"))
                 .select(*key))
         aside = landed.join(dead, key, "left_semi")
-        overwrite_partitions(aside.checkpoint(), quarantine, "_month")
+        overwrite_partitions(aside, quarantine, "_month")
 
     writer = (cleaned.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
               .foreachBatch(fold))

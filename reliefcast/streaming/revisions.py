@@ -32,7 +32,7 @@ def latest_revision_updates(stream: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -
 
 
 def run_latest_revisions_stream(spark: SparkSession, source: str, root: str, spec: PanelSpec = DEFAULT_SPEC,
-                                max_files_per_trigger: int = 1, available_now: bool = True) -> DataFrame:
+                                max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Run the stream over the Parquet files at ``source`` and return the sink table.
 
     ``root`` holds the query checkpoint (``checkpoint``) and the sink
@@ -43,8 +43,11 @@ def run_latest_revisions_stream(spark: SparkSession, source: str, root: str, spe
     stream = parquet_stream(spark, source, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_month", period_key(F.col(spec.date)))
-        upsert_by_month(rows, sink, [spec.entity, spec.date], "_month")
+        rows = batch.withColumn("_month", period_key(F.col(spec.date))).persist()
+        try:
+            upsert_by_month(rows, sink, [spec.entity, spec.date], "_month")
+        finally:
+            rows.unpersist()
 
     writer = (latest_revision_updates(stream, spec).writeStream.outputMode("update")
               .option("checkpointLocation", os.path.join(root, "checkpoint"))
