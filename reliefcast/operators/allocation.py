@@ -164,3 +164,22 @@ def allocate_from_scores(scored: DataFrame, runs: DataFrame | None = None, keys=
     alloc = allocate(group_rollup(entity_predictions(scored, score_col), k, spec), runs, k, mae, spec)
     extra = [c for c in k if c not in ALLOCATION_COLUMNS]
     return alloc.select(*extra, *ALLOCATION_COLUMNS)
+
+
+def run_changes(alloc: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each district row beside the nearest earlier run's for the same month, with the changes.
+
+    Runs are ordered by when they were trained, ties by name; runs without a
+    record have no place in that order and are left out. A district's first
+    run for a month gives no row.
+    """
+    trained = runs.select(RUN, "trained_at").dropDuplicates([RUN])
+    order = Window.partitionBy("date", "district").orderBy("trained_at", RUN)
+    measures = ["predicted_kits", "shortage_kits"]
+    rows = alloc.join(trained, RUN).select(
+        "date", "district", RUN, F.lag(RUN).over(order).alias(f"previous_{RUN}"), *measures,
+        *[F.lag(m).over(order).alias(f"previous_{m}") for m in measures])
+    return rows.where(F.col(f"previous_{RUN}").isNotNull()).select(
+        "date", "district", RUN, f"previous_{RUN}",
+        *[c for m in measures for c in (F.col(m), F.col(f"previous_{m}"),
+                                        (F.col(m) - F.col(f"previous_{m}")).alias(f"{m}_change"))])

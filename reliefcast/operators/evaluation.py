@@ -158,3 +158,24 @@ def district_errors(matched: DataFrame, keys=("model_run",), spec: PanelSpec = D
         F.avg(F.abs(err)).alias("mean_absolute_error"),
         F.avg(err).alias("mean_error"),
     )
+
+
+def allocation_hindsight(alloc: DataFrame, forecasts: DataFrame, panel: DataFrame,
+                         spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """District allocations of months that have been observed, beside the kits these needed.
+
+    The need is that of the circles which the run scored in the district, each
+    counted once; ``unobserved_circles`` of them have no row in the panel. Kits
+    are available if the recommendation was followed: stock plus shortage.
+    """
+    key = ["model_run", spec.date, spec.group]
+    circles = forecasts.select(*key, spec.entity).distinct()
+    needed = panel.select(spec.entity, spec.date, F.col(spec.target).alias("_kits"))
+    actual = circles.join(needed, [spec.entity, spec.date], "left").groupBy(*key).agg(
+        F.sum("_kits").cast("long").alias("actual_kits"),
+        F.count_if(F.col("_kits").isNull()).cast("long").alias("unobserved_circles"))
+    available = F.col("current_stock_kits") + F.col("shortage_kits")
+    return alloc.join(actual.where("actual_kits is not null"), key).select(
+        *key, "predicted_kits", "lower_bound_kits", "upper_bound_kits", "actual_kits", "unobserved_circles",
+        F.col("actual_kits").between(F.col("lower_bound_kits"), F.col("upper_bound_kits")).alias("within_bounds"),
+        available.alias("available_kits"), F.greatest(F.col("actual_kits") - available, F.lit(0)).cast("long").alias("unmet_kits"))

@@ -55,3 +55,18 @@ def apply_revisions(panel: DataFrame, winners: DataFrame, spec: PanelSpec = DEFA
 def unmatched_revisions(winners: DataFrame, panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Winning revisions whose circle-month is not in the panel."""
     return winners.join(panel.select(spec.entity, spec.date), [spec.entity, spec.date], "left_anti")
+
+
+def revision_impact(panel: DataFrame, revisions: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The change in kits that the winning revision of each circle-month in the panel causes.
+
+    Circle-months whose need doesn't change are included; the change is
+    negative where the need fell.
+    """
+    keys = [spec.entity, spec.date]
+    winners = latest_revisions(revisions, spec)
+    before = panel.join(winners.select(*keys), keys, "left_semi").withColumn("kits_before", F.col(spec.target))
+    after = apply_revisions(before, winners, spec).drop("revision_id")
+    return after.join(winners.select(*keys, "revision_id", "revised_at", "source"), keys).select(
+        *keys, "revision_id", "revised_at", "source", "kits_before", F.col(spec.target).alias("kits_after"),
+        (F.col(spec.target) - F.col("kits_before")).alias("kits_change"))

@@ -22,6 +22,7 @@ from reliefcast.operators import evaluation as eval_ops
 from reliefcast.operators import features as feat_ops
 from reliefcast.operators import model as model_ops
 from reliefcast.operators import reports as report_ops
+from reliefcast.operators import revisions as rev_ops
 from reliefcast.operators import scenario as scen_ops
 from reliefcast.functions.scalars import period_start
 from reliefcast.plans import monthly
@@ -530,3 +531,20 @@ def stream_clean_panel(spark: SparkSession, d: str) -> DataFrame:
     from reliefcast.streaming.panel import run_clean_panel_stream
     root = _paths(spark, "stream_clean_panel", d).root
     return run_clean_panel_stream(spark, f"{d}/{RAW_PANEL}.parquet", root, SPEC)
+
+
+def revision_impact(spark: SparkSession, d: str) -> DataFrame:
+    """Per circle-month with a correction: the kits it needed before and after, to audit late corrections."""
+    return rev_ops.revision_impact(_clean(spark, d), read_table(spark, d, REVISIONS), SPEC)
+
+
+# ---------------------------------------------------------------- allocation over time
+
+def shortage_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Per district and month: how predicted kits and shortage moved from one model run to the next."""
+    return alloc_ops.run_changes(_allocation(spark, d), _runs(spark, d))
+
+
+def allocation_hindsight(spark: SparkSession, d: str) -> DataFrame:
+    """Past allocations beside the kits each district turned out to need."""
+    return eval_ops.allocation_hindsight(_allocation(spark, d), _forecasts(spark, d), _clean(spark, d), SPEC)
