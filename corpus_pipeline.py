@@ -44,13 +44,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     wordless = groups.where("n_shingles = 0").agg(F.min("doc_id").alias("kept"))
     gone = groups.where("component_id <> doc_id").select("doc_id").unionByName(
         groups.where("n_shingles = 0").join(F.broadcast(wordless), F.col("doc_id") > F.col("kept")).select("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item, also a slightly changed one; rows without an id stay."""
-    found = find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

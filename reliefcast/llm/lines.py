@@ -69,7 +69,7 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LINE_DEDUP_SQL = r"""
 WITH lines AS (
   SELECT doc_id, unnest(string_split(coalesce(text, ''), chr(10))) AS line,
-         generate_subscripts(string_split(coalesce(text, ''), chr(10)), 1) AS at
+         generate_subscripts(string_split(coalesce(text, ''), chr(10)), 1) AS place
   FROM documents
 ), keyed AS (
   SELECT *, translate(trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
@@ -81,7 +81,7 @@ WITH lines AS (
 )
 SELECT doc_id, count(*) AS n_lines,
        count(*) FILTER (WHERE home IS NOT NULL AND home <> doc_id) AS n_dropped,
-       sha256(coalesce(string_agg(line, chr(10) ORDER BY at) FILTER (WHERE home IS NULL OR home = doc_id), ''))
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE home IS NULL OR home = doc_id), ''))
          AS kept_sha256
 FROM keyed LEFT JOIN shared USING (key)
 GROUP BY doc_id

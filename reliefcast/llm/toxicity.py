@@ -230,4 +230,5 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, below: float = 0.5, tex
             yield batch.filter(pa.array([model.probability(_features(*match(fold(t.as_py() or "")))) < below
                                          for t in texts], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # any names can pass this way
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
