@@ -13,9 +13,7 @@ around the target rank without gathering the group:
 4. a running sum inside each task plus its offset gives every value's rank
    span; keep the values whose span holds the lower or upper target rank.
 
-A counting job first finds the largest group; when every group is provably
-small, ``percentile`` runs directly and the selection is skipped. Either way
-the result is exact: position ``q * (n - 1)`` of the ascending values,
+The result is exact: position ``q * (n - 1)`` of the ascending values,
 interpolated between its neighbours. ``approx=True``
 uses ``percentile_approx`` instead, whose sketches merge in bounded memory.
 """
@@ -28,8 +26,6 @@ from pyspark.sql import functions as F
 from reliefcast.sources.tables import ensure_checkpoint_dir
 
 APPROX_ACCURACY = 10_000
-# Largest group (values of one column) that ``percentile`` may hold in one task.
-SINGLE_TASK_VALUES = 200_000
 
 
 def _value(c: str):
@@ -48,13 +44,11 @@ def _per_group_percentile(df, group_cols, value_cols, q, approx, accuracy):
 
 
 def rank_selected_quantiles(df: DataFrame, group_cols, value_cols, levels,
-                            partitions: int | None = None, force: bool = False) -> DataFrame:
+                            partitions: int | None = None) -> DataFrame:
     """Exact interpolated quantiles in long form: ``(*group_cols, column, level, value)``.
 
-    One counting job finds the largest group. When every group has at most
-    :data:`SINGLE_TASK_VALUES` values, ``percentile`` computes them directly;
-    otherwise (or with ``force``) the rank selection of the module notes runs,
-    which stays distributed even when one group holds most rows.
+    The rank selection of the module notes, which stays distributed even when
+    one group holds most rows.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -63,14 +57,6 @@ def rank_selected_quantiles(df: DataFrame, group_cols, value_cols, levels,
     stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in value_cols)
     long = (df.select(*g, F.expr(f"stack({len(value_cols)}, {stack}) AS (_col, _v)"))
             .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    largest = long.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= SINGLE_TASK_VALUES and not force:
-        # Every group is small enough for one task: the same exact quantiles directly.
-        level_list = F.array(*[F.lit(float(q)) for q in levels])
-        qs = long.groupBy(*key).agg(F.percentile("_v", [float(q) for q in levels]).alias("_qs"))
-        return (qs.select(*g, "_col", F.posexplode("_qs").alias("_i", "_q"))
-                .select(*g, F.col("_col").alias("column"), F.element_at(level_list, F.col("_i") + 1).alias("level"),
-                        F.col("_q").cast("double").alias("value")))
     counts = long.groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -110,16 +96,16 @@ def rank_selected_quantiles(df: DataFrame, group_cols, value_cols, levels,
                          value.cast("double").alias("value"))
 
 
-def _rank_selected_quantiles(df, group_cols, value_cols, q, partitions, force=False):
+def _rank_selected_quantiles(df, group_cols, value_cols, q, partitions):
     g = list(group_cols)
-    long = rank_selected_quantiles(df, g, value_cols, [q], partitions, force)
+    long = rank_selected_quantiles(df, g, value_cols, [q], partitions)
     wide = long.groupBy(*g).pivot("column", list(value_cols)).agg(F.first("value"))
     return wide.select(*g, *[F.col(c).cast("double").alias(c) for c in value_cols])
 
 
 def grouped_quantiles(df: DataFrame, group_cols, value_cols, q: float, approx: bool = False,
                       skewed: bool = False, accuracy: int = APPROX_ACCURACY,
-                      partitions: int | None = None, force: bool = False) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """The ``q`` quantile of each value column per group (one row without groups).
 
     Nulls and NaN are skipped. ``skewed`` selects the distributed exact method
@@ -127,4 +113,4 @@ def grouped_quantiles(df: DataFrame, group_cols, value_cols, q: float, approx: b
     """
     if approx or not skewed:
         return _per_group_percentile(df, list(group_cols), list(value_cols), q, approx, accuracy)
-    return _rank_selected_quantiles(df, list(group_cols), list(value_cols), q, partitions, force)
+    return _rank_selected_quantiles(df, list(group_cols), list(value_cols), q, partitions)

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from reliefcast.operators import allocation, clean, evaluation, features, model, scenario
 from reliefcast.sources.tables import (
-    read_stage, require_columns, table_exists, write_clustered, write_json_record, write_table,
+    finish_overwrite, overwrite_partitions, read_raw_csv, read_stage, require_columns, table_exists, write_clustered,
+    write_json_record, write_table,
 )
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 
@@ -44,10 +45,12 @@ class StagePaths:
     def __init__(self, root: str):
         self.root = root
         self.training = os.path.join(root, "training_table")
+        self.distinct = os.path.join(root, "distinct_rows")
         self.quarantine = os.path.join(root, "quarantine")
         self.forecast_input = os.path.join(root, "forecast_input")
         self.model = os.path.join(root, "model")
         self.metrics = os.path.join(root, "metrics")
+        self.scored = os.path.join(root, "scored_test_rows")
         self.holdout = os.path.join(root, "holdout")
         self.importance = os.path.join(root, "feature_importance")
         self.allocation = os.path.join(root, "group_allocation")
@@ -107,7 +110,9 @@ def train_demand_model(spark: SparkSession, training: DataFrame, paths: StagePat
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     fitted = model.fit_demand_model(train, spec)
-    scored = fitted.score(test)
+    # Scored once: the metrics and the holdout table both read the written rows.
+    write_table(fitted.score(test).select(spec.date, *evaluation.HOLDOUT_CONTEXT, "prediction"), paths.scored)
+    scored = spark.read.parquet(paths.scored)
     record = evaluation.evaluate_scores(scored, spec).crossJoin(
         evaluation.split_summary(split, spec))
     record = record.select(*[f.name for f in METRICS_SCHEMA.fields])
@@ -182,3 +187,48 @@ def refresh_month(spark: SparkSession, stored: DataFrame, arriving: DataFrame, c
 def append_month(spark: SparkSession, rows: DataFrame, training_path: str, spec: PanelSpec = DEFAULT_SPEC) -> None:
     """Add (or replace) one month's partition of the stored training table."""
     _write_training(rows, training_path, spec, dynamic=True)
+
+
+def import_raw_csv(spark: SparkSession, delivery: str, paths: StagePaths, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The clean panel of a CSV delivery; raw rows of conflicting circle-months go to ``paths.quarantine``.
+
+    A row without a circle belongs to the circle ``nan``. A missing delivery or
+    required column is an error.
+    """
+    raw = read_raw_csv(spark, delivery)
+    require_columns(raw, [spec.entity, spec.group, spec.period, spec.area, spec.population, spec.target_source,
+                          *spec.drivers], "CSV delivery")
+    raw = raw.withColumn(spec.entity, F.coalesce(spec.entity, F.lit("nan")))
+    write_table(clean.distinct_rows(clean.clean_rows(raw, spec), spec), paths.distinct)
+    distinct = spark.read.parquet(paths.distinct)
+    write_table(clean.quarantined_rows(raw, clean.conflicting_keys(distinct, spec), spec), paths.quarantine)
+    return clean.clean_panel_from(distinct)
+
+
+def refresh_revised(spark: SparkSession, corrected: DataFrame, centroids: DataFrame, training_path: str,
+                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Renew the stored training rows that corrections reach, and return those rows.
+
+    ``corrected`` is the whole clean panel with corrections applied and their
+    ``revision_id``. A correction reaches its own row and the following ones
+    whose lags or rolling means count it. Only circles with corrections are
+    recomputed and only months with reached rows rewritten; since all comes
+    from the corrected panel, a rerun gives the same table.
+    """
+    finish_overwrite(spark, training_path, spec.period)
+    stored = read_training(spark, training_path, spec)
+    depth = max(max(spec.windows) - 1, max(spec.lags))
+    circles = corrected.where("revision_id is not null").select(spec.entity).distinct()
+    rows = features.with_calendar(corrected.join(circles, spec.entity, "left_semi"),
+                                  features.min_year(corrected, spec), spec)
+    reach = F.max(F.col("revision_id").isNotNull()).over(features.entity_window(spec).rowsBetween(-depth, 0))
+    rows = features.with_window_features(rows.withColumn("_reached", reach), spec).where("_reached")
+    path = f"{training_path}_reached"
+    write_table(features.with_centroids(rows, centroids, spec).select(*stored.columns), path)
+    reached = spark.read.parquet(path)
+    months = [r[0] for r in reached.select(spec.period).distinct().collect()]
+    if months:
+        others = stored.where(F.col(spec.period).isin(months)).join(
+            reached.select(spec.entity, spec.date), [spec.entity, spec.date], "left_anti").select(*stored.columns)
+        overwrite_partitions(others.unionByName(reached), training_path, spec.period)
+    return reached

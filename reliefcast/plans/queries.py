@@ -54,7 +54,7 @@ FORECAST_INPUT_COLUMNS = ["object_id", "district", "date", "timeperiod", "year",
 # ---------------------------------------------------------------- inputs
 
 def _raw(spark, d):
-    return read_table(spark, d, RAW_PANEL, spread=True)
+    return read_table(spark, d, RAW_PANEL)
 
 
 def _centroids(spark, d):
@@ -304,6 +304,20 @@ def build_forecast_input(spark: SparkSession, d: str) -> DataFrame:
     return fi.select(*FORECAST_INPUT_COLUMNS)
 
 
+def build_live_forecast_input(spark: SparkSession, d: str) -> DataFrame:
+    """The forecast input with each circle's newest weather forecast for the month in place of the scenario's."""
+    paths = _paths(spark, "build_live_forecast_input", d)
+    training = _training(spark, d)
+    scenario = monthly.build_forecast_input(spark, training, _centroids(spark, d), paths, SPEC)
+    weather = ["mean_rain", "sum_rain", "inundation_pct"]
+    live = (_forecasts(spark, d).groupBy("object_id", "date")
+            .agg(F.max(F.struct("forecast_id", *weather)).alias("newest"))
+            .select("object_id", "date", *[f"newest.{c}" for c in weather]))
+    path = f"{paths.root}/live_forecast_input"
+    write_table(scen_ops.with_live_weather(scenario, live, training, SPEC), path)
+    return read_stage(spark, path, FORECAST_INPUT_COLUMNS)
+
+
 # ---------------------------------------------------------------- allocation from stored scores
 
 def entity_predictions(spark: SparkSession, d: str) -> DataFrame:
@@ -474,6 +488,13 @@ def train_demand_model(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.schema(monthly.METRICS_SCHEMA).json(paths.metrics)
 
 
+def train_leak_free_model(spark: SparkSession, d: str) -> DataFrame:
+    """Fit and evaluate the forest on inputs that don't contain the month's own demand; kept apart from the other model."""
+    paths = _paths(spark, "leak_free_model", d)
+    table = _training(spark, d).withColumns(feat_ops.prior_rolling_columns(SPEC))
+    return monthly.train_demand_model(spark, table, paths, SPEC.leak_free())[1]
+
+
 def feature_importance(spark: SparkSession, d: str) -> DataFrame:
     return read_stage(spark, _trained_cycle(spark, d).importance, ["feature", "importance"])
 
@@ -533,6 +554,15 @@ def stream_clean_panel(spark: SparkSession, d: str) -> DataFrame:
     return run_clean_panel_stream(spark, f"{d}/{RAW_PANEL}.parquet", root, SPEC)
 
 
+def refresh_revised_features(spark: SparkSession, d: str) -> DataFrame:
+    """Carry corrections into a stored training table; returns the rows they reach."""
+    paths = _paths(spark, "refresh_revised_features", d)
+    monthly._write_training(_training(spark, d), paths.training, SPEC)
+    corrected = rev_ops.apply_revisions(_clean(spark, d), rev_ops.latest_revisions(read_table(spark, d, REVISIONS), SPEC), SPEC)
+    reached = monthly.refresh_revised(spark, corrected, _centroids(spark, d), paths.training, SPEC)
+    return reached.select("max_rain", *TRAINING_COLUMNS)
+
+
 def revision_impact(spark: SparkSession, d: str) -> DataFrame:
     """Per circle-month with a correction: the kits it needed before and after, to audit late corrections."""
     return rev_ops.revision_impact(_clean(spark, d), read_table(spark, d, REVISIONS), SPEC)

@@ -25,35 +25,28 @@ MODEL_RUNS = "model_runs"
 RUN_IMPORTANCES = "run_importances"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table ``<data_dir>/<name>.parquet``.
-
-    With ``spread``, an input that scans as fewer partitions than the
-    cluster has cores (one large row group, say) is dealt round-robin over
-    the cores, so the per-row work after it runs in parallel. A large input
-    already scans as many partitions and is left as it is.
-    """
-    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw panel delivered as header CSV with an open schema.
 
     Every column is read as text, so unknown columns travel along and the
-    cleaning rules decide what each value means. A missing path is an error.
+    cleaning rules decide what each value means. An empty field is null, quoted
+    or not; all other text arrives unchanged, also over several lines. A
+    missing path is an error.
     """
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path))
+    rows = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    names = [F.col("`" + c.replace("`", "``") + "`") for c in rows.columns]
+    return rows.select(*[F.when(c != "", c).alias(n) for c, n in zip(names, rows.columns)])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export a table as header CSV, replacing any earlier export."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def require_columns(df: DataFrame, required, what: str) -> None:

@@ -8,7 +8,7 @@ spec describes the flood-relief circle panel: an *entity* is a revenue circle
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The 16 scenario drivers that the stress scenario replaces with seasonal P90s.
 SCENARIO_DRIVERS = (
@@ -57,6 +57,7 @@ CATEGORICAL_FEATURES = ("district", "object_id")
 
 # Fixed texts of the outputs.
 SCENARIO_LABEL_PREFIX = "Historical P90 same-month stress scenario for "
+LIVE_LABEL_PREFIX = "Live weather forecast over the "
 TARGET_DEFINITION = "kits_required = ceil(Population_affected_Total / 5)"
 ACTION_SHORTAGE = "Pre-position additional kits before the forecast month"
 ACTION_SUFFICIENT = "Monitor; current stock sufficient"
@@ -118,6 +119,11 @@ class PanelSpec:
         "featureSubsetStrategy": "all", "maxBins": 32,
     })
 
+    def leak_free(self) -> PanelSpec:
+        """The same panel with rolling model inputs that leave out the current row."""
+        rolling = {f"{p}_rolling_{n}": f"{p}_prior_{n}" for _, p in self.window_sources for n in self.windows}
+        return replace(self, numeric_features=tuple(rolling.get(c, c) for c in self.numeric_features))
+
     @property
     def label_columns(self) -> tuple[str, ...]:
         return (self.target_source, self.affected, self.target)
