@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,24 @@ def member(record: bytes) -> bytes:
     return packer.compress(record) + packer.flush()
 
 
+def members(archive: bytes):
+    """(offset, length, content) of every gzip member of an archive, in order; padding between them is skipped."""
+    at = 0
+    while at < len(archive):
+        inflater, size, content = zlib.decompressobj(31), 0, []
+        while not inflater.eof:
+            part = archive[at + size:at + size + (1 << 16)]
+            if not part:
+                raise ValueError(f"the archive ends inside the member at {at}")
+            content.append(inflater.decompress(part))
+            size += len(part)
+        size -= len(inflater.unused_data)
+        yield at, size, b"".join(content)
+        at += size
+        while archive[at:at + 1] == b"\0":
+            at += 1
+
+
 def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite every archive in ``source`` with one gzip member per record, and index the members.
 
@@ -138,17 +157,7 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     def places(batches):
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                data, at, found = content.as_py(), 0, []
-                while at < len(data):
-                    inflater, size = zlib.decompressobj(31), 0
-                    while not inflater.eof:
-                        inflater.decompress(data[at + size:at + size + (1 << 16)])
-                        size += 1 << 16
-                    size = min(size, len(data) - at) - len(inflater.unused_data)
-                    found.append((at, size))
-                    at += size
-                    while data[at:at + 1] == b"\0":
-                        at += 1
+                found = [(at, size) for at, size, _ in members(content.as_py())]
                 yield pa.RecordBatch.from_pydict({"path": [name] * len(found), "offset": [x[0] for x in found],
                                                   "length": [x[1] for x in found]})
 
@@ -159,24 +168,22 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, target: str) -> DataFrame:
-    """The records of normalised archives, each inflated by itself from its place in the index.
+    """All records of normalised archives, member by member; single ones can be read by the index instead.
 
     A response's digest and length are those of the payload read; a revisit
     has no payload and gives what its header says. A payload that doesn't match
     its header is an error.
     """
-    index = spark.read.parquet(f"{target}/index").groupBy("path").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{target}/archives")
 
     def read(batches):
         for batch in batches:
-            for content, places in zip(batch.column("content"), batch.column("places").to_pylist()):
-                data = content.as_py()
-                for some in (places[i:i + 500] for i in range(0, len(places), 500)):
-                    rows = [_record(zlib.decompress(data[p["offset"]:p["offset"] + p["length"]], 31)) for p in some]
+            for content in batch.column("content"):
+                found = members(content.as_py())
+                while rows := [_record(record) for _, _, record in islice(found, 500)]:
                     yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    return files.select("path", "content").join(index, "path").mapInArrow(
+    return files.select("content").mapInArrow(
         read, "page long, url string, record_type string, payload binary, payload_digest string, payload_bytes long, refers_to long")
 
 
