@@ -7,6 +7,10 @@ turns edits into few changed positions (Chakraborty, Goldenberg and Koucky,
 the step says, so that two texts fall into step again after an edit. Windows
 whose embeddings agree at a few sampled positions are compared exactly. Many
 samples from several walks make it unlikely that all of them miss.
+
+Embeddings agree less the longer the windows are, so long items are looked up
+by parts. If an item is within its allowed edits, at least one part is within
+its own share of them. Around each part found, the whole item is compared.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _CELLS = 1 << 22
 #: Items searched in one pass over the documents.
 ITEMS = 10_000
+#: Longest part of an item that is looked up as one; up to here, half of all embedded positions agree.
+PART = 40
 
 
 def samples_needed(recall: float, agree: float, positions: int) -> int:
@@ -36,7 +42,7 @@ def samples_needed(recall: float, agree: float, positions: int) -> int:
 
 
 class ItemIndex:
-    """The items of one pass, by length, with the signatures of their embeddings."""
+    """The items of one pass and their parts, by length, with the signatures of the parts' embeddings."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], edits: float, recall: float, walks: int = 8,
                  positions: int = 4, agree: float = 0.5, seed: int = 41):
@@ -45,23 +51,26 @@ class ItemIndex:
         self.random = np.random.default_rng(seed)
         self.bits = self.random.integers(0, 1 << 63, walks, dtype=np.int64).astype(np.uint64)
         self.vocabulary = np.zeros(_CELLS, bool)
+        self.items = items
         lengths = defaultdict(list)
-        for key, item in items:
-            lengths[len(item)].append((key, item))
-        # The longest runs of which every item keeps one whatever the edits.
+        for number, (_, item) in enumerate(items):
+            begin = 0
+            for part in np.array_split(item, -(-len(item) // PART)):
+                lengths[len(part)].append((number, begin, part))
+                begin += len(part)
+        # The longest runs of which every part keeps one whatever the edits.
         self.run = next(r for r in (3, 2, 1) if all(self.kept(n, r) > 0 for n in lengths) or r == 1)
-        for _, item in items:
-            self.vocabulary[self.cell(item)] = True
         self.by_length = {}
         for n, group in lengths.items():
             at = self.random.integers(0, 2 * n, (walks, self.samples, positions))
             found = defaultdict(list)
-            for k, signs in enumerate(self.signatures(np.stack([x for _, x in group]), at).T):
+            for k, signs in enumerate(self.signatures(np.stack([x for *_, x in group]), at).T):
                 for i, sign in enumerate(signs.tolist()):
                     found[k, sign].append(i)
             signs = np.unique(np.array([sign for _, sign in found], np.uint64))
-            own = np.unique(np.concatenate([self.cell(x) for _, x in group]))
-            self.by_length[n] = group, own, at, dict(found), signs
+            own = np.unique(np.concatenate([self.cell(x) for *_, x in group]))
+            self.vocabulary[own] = True
+            self.by_length[n] = [x[:2] for x in group], own, at, dict(found), signs
 
     def cell(self, text: np.ndarray) -> np.ndarray:
         """The table cell of every run of words in ``text``."""
@@ -71,11 +80,11 @@ class ItemIndex:
         return (mix(runs) >> np.uint64(42)).astype(np.int64)
 
     def kept(self, n: int, run: int) -> int:
-        """Runs of an item of ``n`` words that are left after as many edits as are allowed; one spoils ``run``."""
+        """Runs of a part of ``n`` words that are left after as many edits as are allowed; one spoils ``run``."""
         return n - run + 1 - run * self.allowed(n)
 
     def likely_starts(self, at: np.ndarray, n: int) -> np.ndarray:
-        """Where an item of ``n`` words may begin, if its runs of words are at ``at``. None is missed."""
+        """Where a part of ``n`` words may begin, if its runs of words are at ``at``. None is missed."""
         k, need = self.allowed(n), max(1, self.kept(n, self.run))
         span = n + k - self.run
         low, high = at[need - 1:] - span, at[:max(0, len(at) - need + 1)]
@@ -108,9 +117,8 @@ class ItemIndex:
         seen_at = np.flatnonzero(self.vocabulary[cells])
         cells = cells[seen_at]
         ends = starts + counts
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        near: dict[tuple[int, int], set[int]] = defaultdict(set)
         for n, (group, own, at, found, signs) in self.by_length.items():
-            k = self.allowed(n)
             first = self.likely_starts(seen_at[np.isin(cells, own)], n)
             for some in np.array_split(first, -(-len(first) // 20_000) or 1):
                 if not len(some):
@@ -122,15 +130,22 @@ class ItemIndex:
                 seen = self.signatures(windows, at)
                 pairs = {(w, i) for w, s in zip(*np.nonzero(np.isin(seen, signs)))
                          for i in found.get((int(s), int(seen[w, s])), ())}
-                for w, i in sorted(pairs):
-                    a, doc = int(some[w]), int(docs[w])
-                    key = doc, group[i][0]
-                    if best.get(key, (k + 1,))[0] == 0:
-                        continue
-                    low, high = max(int(starts[doc]), a - k), min(int(ends[doc]), a + n + k)
-                    edits = edit_distance(group[i][1], text[low:high])
-                    if edits <= k and edits < best.get(key, (k + 1,))[0]:
-                        best[key] = edits, a - int(starts[doc]), n
+                for w, i in pairs:
+                    number, begin = group[i]
+                    near[int(docs[w]), number].add(int(some[w]) - begin)
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for (doc, number), places in near.items():
+            key, item = self.items[number]
+            n, k, done = len(item), self.allowed(len(item)), -math.inf
+            for a in sorted(places):
+                least = best.get((doc, key), (k + 1,))[0]
+                if a <= done or not least:
+                    continue
+                done = a + k  # the words compared now hold every match that begins up to here
+                some = text[max(int(starts[doc]), a - k):min(int(ends[doc]), done + n + k)]
+                # Words of the item that the text lacks each take an edit.
+                if n - np.isin(item, some).sum() < least and (edits := edit_distance(item, some)) < least:
+                    best[doc, key] = edits, max(0, a - int(starts[doc])), n
         return [(doc, item, *rest) for (doc, item), rest in best.items()]
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from reliefcast.llm.contamination import edit_distance, find_items
+from reliefcast.llm.contamination import ItemIndex, edit_distance, find_items
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -19,14 +19,15 @@ def fewest_edits(item, text):
     return min(row)
 
 
-def edited(rng, words, n):
+def edited(rng, words, n, new=None):
+    new = new or (lambda: rng.choice(WORDS))
     words = list(words)
     for _ in range(n):
         at, kind = rng.randrange(len(words)), rng.randrange(3)
         if kind == 0:
-            words[at] = rng.choice(WORDS)
+            words[at] = new()
         elif kind == 1:
-            words.insert(at, rng.choice(WORDS))
+            words.insert(at, new())
         else:
             del words[at]
     return words
@@ -60,6 +61,17 @@ def test_finds_items_within_the_edits_and_no_others(spark):
     assert len(found) >= 0.97 * len(due) > 50
 
 
+def test_finds_long_items_with_as_many_edits_as_allowed():
+    rng = random.Random(3)
+    for n in (41, 150, 300, 600):
+        items = [(k, np.array([rng.randrange(1 << 60) for _ in range(n)], np.uint64)) for k in range(30)]
+        texts = [edited(rng, x.tolist(), n // 5, lambda: rng.randrange(1 << 60)) for _, x in items]
+        counts = np.array([len(x) for x in texts])
+        found = ItemIndex(items, 0.2, 0.99).search(np.array(sum(texts, []), np.uint64), np.cumsum(counts) - counts, counts)
+        assert all(doc == item and edits <= n // 5 for doc, item, edits, *_ in found)
+        assert len(found) >= 29
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     rows = [(1, None), (2, ""), (3, item), (3, f"x {item}"), (None, item), (4, "far " * 50_000 + item + " end" * 50_000),
