@@ -8,6 +8,7 @@ likeliest.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -41,16 +42,12 @@ def vocabulary(path: str | Path) -> list[str]:
     return list(dict.fromkeys(p for p in pieces if WORD.fullmatch(p.removeprefix(BEGIN)) or p == BEGIN))
 
 
-def _cuts(word: str, pieces, longest: int, unknown):
-    """For each end in the marked word, the (begin, probabilities) of the pieces there; characters are always pieces."""
-    word = BEGIN + word
-    out = []
-    for end in range(1, len(word) + 1):
-        found = [(b, p) for b in range(max(0, end - longest), end) if (p := pieces.get(word[b:end])) is not None]
-        if not found or found[-1][0] != end - 1:
-            found.append((end - 1, unknown))
-        out.append(found)
-    return out
+def _ending(word: str, end: int, pieces, longest: int, unknown):
+    """The (begin, probabilities) of the pieces that end there in the marked word; characters are always pieces."""
+    found = [(b, p) for b in range(max(0, end - longest), end) if (p := pieces.get(word[b:end])) is not None]
+    if not found or found[-1][0] != end - 1:
+        found.append((end - 1, unknown))
+    return found
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -157,19 +154,19 @@ def _expected(model, languages: list[str]):
         sums: dict[tuple[str, str], float] = defaultdict(float)
         for batch in batches:
             for lang, word, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "word", "n"))):
-                k, word = number[lang], word[:64]  # the frequencies of pieces hardly depend on longer words' ends
-                cuts = _cuts(word, pieces, longest, unknown)
-                forward = [1.0]
-                for found in cuts:
-                    forward.append(sum(forward[b] * p[k] * SCALE ** (len(forward) - b) for b, p in found))
-                after = [0.0] * len(forward)
-                after[-1] = 1.0
-                marked = BEGIN + word
-                for end in range(len(cuts), 0, -1):
-                    for b, p in cuts[end - 1]:
-                        share = SCALE ** (end - b) * p[k] * after[end]
-                        after[b] += share
-                        sums[lang, marked[b:end]] += n * share * forward[b] / forward[-1]
+                k, word = number[lang], BEGIN + word
+                # Logarithms of the summed probability up to each letter stay in range however long the word is.
+                logs = [0.0]
+                for end in range(1, len(word) + 1):
+                    found = _ending(word, end, pieces, longest, unknown)
+                    most = max(logs[b] for b, _ in found)
+                    logs.append(most + math.log(sum(p[k] * math.exp(logs[b] - most) for b, p in found)))
+                cut = [0.0] * len(word) + [float(n)]  # how often the word is cut at each place
+                for end in range(len(word), 0, -1):
+                    for b, p in _ending(word, end, pieces, longest, unknown):
+                        share = cut[end] * p[k] * math.exp(logs[b] - logs[end])
+                        cut[b] += share
+                        sums[lang, word[b:end]] += share
         if sums:
             yield pa.RecordBatch.from_pydict({"lang": [x[0] for x in sums], "piece": [x[1] for x in sums],
                                               "n": list(sums.values())})

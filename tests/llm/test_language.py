@@ -63,6 +63,14 @@ def test_held_out_and_odd_texts(spark):
     assert {found[i] for i in (900, 901, 902)} == {("und", 0.0)}
 
 
+def test_learns_from_whole_words_of_any_length(spark):
+    rows = [("a" * 100 + "b" * 300, "aa"), ("c " * 1_000_000, "bb"), ("語" * 3000, "bb")]
+    languages, pieces, unknown = fit_languages(spark.createDataFrame(rows, "text string, lang string"), [BEGIN, *"abc"])
+    assert languages == ["aa", "bb"] and np.isfinite([*pieces.values(), unknown]).all()
+    assert math.isclose(pieces["b"][0] / pieces["a"][0], 300.1 / 100.1)
+    assert math.isclose(pieces["c"][1] / pieces["a"][1], 1_000_000.1 / 0.1)
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "words")], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     model = fit_languages(docs, ["w", "o"])
