@@ -11,6 +11,7 @@ samples from several walks make it unlikely that all of them miss.
 Embeddings agree less the longer the windows are, so long items are looked up
 by parts. If an item is within its allowed edits, at least one part is within
 its own share of them. Around each part found, the whole item is compared.
+Items of a few words are looked up word for word.
 """
 
 from __future__ import annotations
@@ -41,6 +42,37 @@ def samples_needed(recall: float, agree: float, positions: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - agree ** positions))
 
 
+def runs(text: np.ndarray, n: int) -> np.ndarray:
+    """A number for every run of ``n`` words in ``text``."""
+    out = np.zeros(max(0, len(text) - n + 1), np.uint64)
+    for i in range(n):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + text[i:i + len(out)]
+    return mix(out)
+
+
+class ShortItems:
+    """Items that are only found word for word."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.by_length = defaultdict(lambda: defaultdict(list))
+        for key, item in items:
+            self.by_length[len(item)][int(runs(item, len(item))[0])].append(key)
+        self.by_length = {n: dict(keys) for n, keys in self.by_length.items()}
+
+    def search(self, text: np.ndarray, starts: np.ndarray, counts: np.ndarray):
+        """As :meth:`ItemIndex.search`, with each item's first place in a text."""
+        out = []
+        for n, keys in self.by_length.items():
+            seen = runs(text, n)
+            at = np.flatnonzero(np.isin(seen, np.array(list(keys), np.uint64)))
+            docs = np.searchsorted(starts, at, "right") - 1
+            inside = at + n <= (starts + counts)[docs]
+            at, docs = at[inside], docs[inside]
+            _, first = np.unique(np.stack([docs.astype(np.uint64), seen[at]]), axis=1, return_index=True)
+            out += [(int(docs[i]), key, 0, int(at[i] - starts[docs[i]]), n) for i in first for key in keys[int(seen[at[i]])]]
+        return out
+
+
 class ItemIndex:
     """The items of one pass and their parts, by length, with the signatures of the parts' embeddings."""
 
@@ -74,10 +106,7 @@ class ItemIndex:
 
     def cell(self, text: np.ndarray) -> np.ndarray:
         """The table cell of every run of words in ``text``."""
-        runs = np.zeros(max(0, len(text) - self.run + 1), np.uint64)
-        for i in range(self.run):
-            runs = runs * np.uint64(0x9E3779B97F4A7C15) + text[i:i + len(runs)]
-        return (mix(runs) >> np.uint64(42)).astype(np.int64)
+        return (runs(text, self.run) >> np.uint64(42)).astype(np.int64)
 
     def kept(self, n: int, run: int) -> int:
         """Runs of a part of ``n`` words that are left after as many edits as are allowed; one spoils ``run``."""
@@ -167,8 +196,9 @@ def find_items(docs: DataFrame, items: DataFrame, edits: float = 0.2, recall: fl
     One row per document and item found: the document's id, ``item_id``,
     ``edits``, ``first_word`` (about where it begins) and ``n_words`` of the
     item. An item within the edits is found with probability ``recall``; what is
-    reported is exact. Items of under ``least_words`` words, null items and null
-    ids are left out; null and empty texts contain nothing. Rows that repeat an
+    reported is exact. Items of under ``least_words`` words are found word for
+    word only. Null items, items without a word and null ids are left out; null
+    and empty texts contain nothing. Rows that repeat an
     id are searched each, and the closest match is reported. Other columns are
     ignored. Items are searched in blocks of 10,000, each in one pass.
     """
@@ -183,8 +213,9 @@ def find_items(docs: DataFrame, items: DataFrame, edits: float = 0.2, recall: fl
         own = known.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
         hashes, counts = words(own.column("text").combine_chunks(), _BETWEEN)
         cuts = np.split(hashes, np.cumsum(counts)[:-1]) if len(counts) else []
-        index = ItemIndex([(k, x) for k, x in zip(own.column("item").to_pylist(), cuts) if len(x) >= least_words],
-                          edits, recall)
+        keyed = [(k, x) for k, x in zip(own.column("item").to_pylist(), cuts) if len(x)]
+        index = (ItemIndex([x for x in keyed if len(x[1]) >= least_words], edits, recall),
+                 ShortItems([x for x in keyed if len(x[1]) < least_words]))
         found = texts.mapInArrow(_search(spark.sparkContext.broadcast(index)), schema)
         out = found if out is None else out.unionByName(found)
     best = out.groupBy("id", "item_id").agg(F.min(F.struct("edits", "first_word", "n_words")).alias("best"))
@@ -196,7 +227,8 @@ def _search(shared):
         for batch in batches:
             for part in slices(batch, "text"):
                 text, counts = words(part.column("text"), _BETWEEN)
-                found = shared.value.search(text, np.cumsum(counts) - counts, counts) if len(text) else []
+                starts = np.cumsum(counts) - counts
+                found = [x for index in shared.value for x in index.search(text, starts, counts)] if len(text) else []
                 if found:
                     doc, item, edits, first, n = zip(*found)
                     yield pa.RecordBatch.from_arrays(

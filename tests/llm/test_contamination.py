@@ -81,6 +81,15 @@ def test_odd_rows(spark):
     items = spark.createDataFrame([(9, item), (9, item), (8, None), (7, ""), (None, item), (6, "one two three")],
                                   "item_id long, text string")
     found = find_items(docs, items)
-    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(3, 9, 0), (4, 9, 0), (5, 9, 0)]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [
+        (3, 6, 0), (3, 9, 0), (4, 6, 0), (4, 9, 0), (5, 6, 0), (5, 9, 0), (6, 6, 0)]
     assert find_items(docs, items.limit(0)).collect() == []
     assert find_items(docs.limit(0), items).collect() == []
+
+
+def test_short_items_word_for_word_within_one_text(spark):
+    docs = spark.createDataFrame([(1, "so: Alpha, beta gamma!"), (2, "x alpha"), (3, "beta gamma alpha beta"), (4, ""),
+                                  (5, "alpha beta x gamma alpha beta gamma alpha beta gamma")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "alpha beta gamma"), (2, "alpha beta gamma"), (3, "x")], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_items(docs, items).collect()) == [
+        (1, 1, 0, 1, 3), (1, 2, 0, 1, 3), (2, 3, 0, 0, 1), (5, 1, 0, 4, 3), (5, 2, 0, 4, 3), (5, 3, 0, 2, 1)]
