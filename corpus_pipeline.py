@@ -36,14 +36,12 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles.
 
-    Documents without a word are copies of each other. Rows without an id stay,
-    and rows that repeat an id stay or go together.
+    Documents without a word share nothing and stay. Rows without an id stay, and
+    rows that repeat an id stay or go together.
     """
     share_package(spark)
     groups = stored(similar_groups(docs), "groups")
-    wordless = groups.where("n_shingles = 0").agg(F.min("doc_id").alias("kept"))
-    gone = groups.where("component_id <> doc_id").select("doc_id").unionByName(
-        groups.where("n_shingles = 0").join(F.broadcast(wordless), F.col("doc_id") > F.col("kept")).select("doc_id"))
+    gone = groups.where("component_id <> doc_id").select("doc_id")
     return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
 
 

@@ -36,7 +36,7 @@ def test_stages_catch_what_they_should_and_keep_the_rest(spark, folder):
         left = {r.doc_id for r in docs.collect()}
         assert docs.columns == columns
         gone[name], ids = ids - left, left
-    assert gone == {"toxicity": set(range(100, 140)), "line dedup": set(), "near copies": {200, 204},
+    assert gone == {"toxicity": set(range(100, 140)), "line dedup": set(), "near copies": {200},
                     "decontamination": {201}}
     lengths = {r.doc_id: (r.n_chars, len(r.text or "")) for r in docs.where("text is not null").collect()}
     assert all(a == b for a, b in lengths.values())
@@ -44,7 +44,7 @@ def test_stages_catch_what_they_should_and_keep_the_rest(spark, folder):
 
 def test_run_packs_the_documents_that_stay(spark, folder):
     packed = corpus_pipeline.run(spark, folder).collect()
-    assert {r.doc_id for r in packed} == {*range(100), 202, 203, None}
+    assert {r.doc_id for r in packed} == {*range(100), 202, 203, 204, None}
     assert all(r.offset + r.length <= 4096 for r in packed)
 
 
