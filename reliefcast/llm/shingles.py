@@ -87,14 +87,18 @@ def words(texts: pa.Array, separators: np.ndarray = _SPACES) -> tuple[np.ndarray
     ends[:-1] &= ~inside[1:]
     ends[last] = inside[last]
     at, to = np.flatnonzero(begins), np.flatnonzero(ends)
+    counts = np.searchsorted(at, offsets[1:]) - np.searchsorted(at, offsets[:-1])
+    return word_hashes(raw, at, to), counts
+
+
+def word_hashes(raw: np.ndarray, at: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes from ``at`` to ``to``, the last one included, without regard to the case of A-Z."""
     running = _BYTE_VALUES[raw]
-    running *= _powers(_STEP, n)
+    running *= _powers(_STEP, len(raw))
     np.cumsum(running, out=running)
     before = running[at - 1]
     before[at == 0] = 0
-    hashes = (running[to] - before) * _powers(_STEP_INVERSE, n)[at]
-    counts = np.searchsorted(at, offsets[1:]) - np.searchsorted(at, offsets[:-1])
-    return mix(hashes + (to - at).astype(np.uint64)), counts
+    return mix((running[to] - before) * _powers(_STEP_INVERSE, len(raw))[at] + (to - at).astype(np.uint64))
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
