@@ -38,8 +38,8 @@ def with_global_position(df: DataFrame, order_cols, name: str = "_position",
     for row in sorted(sizes, key=lambda r: r["_pid"]):
         offset[row["_pid"]] = running
         running += row["count"]
-    offsets = F.create_map(*[F.lit(x) for pid, off in offset.items() for x in (pid, off)]) \
-        if offset else F.create_map()
+    # An empty table has no offsets; one made-up entry gives the map its type.
+    offsets = F.create_map(*[F.lit(x) for pid, off in (offset or {-1: 0}).items() for x in (pid, off)])
     return (numbered.withColumn(name, (F.coalesce(offsets[F.col("_pid")], F.lit(0)) + F.col("_local"))
                                 .cast("long"))
             .drop("_pid", "_local"))

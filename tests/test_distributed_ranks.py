@@ -46,3 +46,8 @@ def test_global_position_matches_a_sort(spark):
     assert got == sorted(rows)
     assert sorted(r["_position"] for r in pos.collect()) == list(range(500))
     assert pos.agg(F.count_distinct("_position")).first()[0] == 500
+
+
+def test_positions_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "v int")
+    assert with_global_position(empty, ["v"], "at").collect() == []
