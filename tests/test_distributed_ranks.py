@@ -31,6 +31,27 @@ def test_rank_selected_quantiles_equal_percentile(spark):
                 assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(x)), (q, g, x, y)
 
 
+def test_brackets_hold_the_ranks_of_large_groups(spark):
+    """Many ties, few distinct values, infinite values, a null group and all levels at once, in groups that are bracketed."""
+    rng = random.Random(11)
+    draws = {"ties": lambda: float(rng.choice([0, 0, 0, 0, 0, 0, 0, 0, 0, rng.randint(1, 9)])), "even": rng.random,
+             None: lambda: rng.gauss(0, 1) ** 9, "edge": lambda: rng.choice([float("-inf"), 1.0, float("inf")]),
+             "small": lambda: float(rng.randint(0, 3))}
+    rows = [(g, draw(), None if i % 5 == 0 else draw()) for g, draw in draws.items() for i in range(7 if g == "small" else 9000)]
+    df = spark.createDataFrame(rows, "g string, a double, b double").repartition(5)
+    levels = [0.0, 0.003, 0.25, 0.5, 0.9, 0.9999, 1.0]
+    found = {(r["g"], r["column"], r["level"]): r["value"] for r in rank_selected_quantiles(df, ["g"], ["a", "b"], levels).collect()}
+    for g in draws:
+        for column, place in (("a", 1), ("b", 2)):
+            values = sorted(r[place] for r in rows if r[0] == g and r[place] is not None)
+            for q in levels:
+                at = q * (len(values) - 1)
+                low, high = values[int(at)], values[min(int(at) + 1, len(values) - 1)]
+                expected = low if low == high or at == int(at) else low + (at - int(at)) * (high - low)
+                got = found[g, column, q]
+                assert got == expected or abs(got - expected) <= 1e-9 * max(1.0, abs(expected)), (g, column, q)
+
+
 def test_whole_table_quantiles_in_long_form(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 10]], "v double")
     got = {r["level"]: r["value"] for r in rank_selected_quantiles(df, [], ["v"], [0.9, 0.25, 0.5]).collect()}
