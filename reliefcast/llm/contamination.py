@@ -33,6 +33,8 @@ _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _CELLS = 1 << 22
 #: Items searched in one pass over the documents.
 ITEMS = 10_000
+#: Windows embedded at once; each takes some kilobytes.
+AT_ONCE = 4_000
 #: Longest part of an item that is looked up as one; up to here, half of all embedded positions agree.
 PART = 40
 
@@ -149,7 +151,7 @@ class ItemIndex:
         near: dict[tuple[int, int], set[int]] = defaultdict(set)
         for n, (group, own, at, found, signs) in self.by_length.items():
             first = self.likely_starts(seen_at[np.isin(cells, own)], n)
-            for some in np.array_split(first, -(-len(first) // 20_000) or 1):
+            for some in np.array_split(first, -(-len(first) // AT_ONCE) or 1):
                 if not len(some):
                     continue
                 docs = np.searchsorted(starts, some, "right") - 1

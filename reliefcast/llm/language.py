@@ -33,6 +33,11 @@ SCALE = 16.0
 _POWERS = np.multiply.accumulate(np.full(256, 0xD6E8FEB86659FD93, np.uint64))
 
 
+def letter_words(text: str) -> list[str]:
+    """A text's words in lower case; runs of nothing but signs like ``½``, ``²`` and ``Ⅳ`` aren't words."""
+    return [w for w in WORD.findall(text.lower()) if w.isascii() or any(map(str.isalpha, w))]
+
+
 def vocabulary(path: str | Path) -> list[str]:
     """The pieces of a SentencePiece model that consist of letters, in lower case, with or without a word's beginning."""
     from sentencepiece import SentencePieceProcessor
@@ -140,7 +145,7 @@ class Likelihood:
 
     def of_texts(self, texts: list[str]) -> list[np.ndarray | None]:
         """For each text the sums over its words, or None if it has no letter."""
-        split = [WORD.findall(t.lower()) for t in texts]
+        split = [letter_words(t) for t in texts]
         self.learn(split)
         return [self.table[[self.place[w] for w in words]].sum(axis=0) if words else None for words in split]
 
@@ -191,7 +196,7 @@ def fit_languages(labelled: DataFrame, pieces: list[str], most_rows: int = 5000,
         for batch in batches:
             found: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                found[lang].update(WORD.findall(text.lower()))
+                found[lang].update(letter_words(text))
             for lang, words in found.items():
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(words), "word": pa.array(words, pa.string()),
                                                   "n": pa.array(words.values(), pa.int64())})

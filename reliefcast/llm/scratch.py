@@ -43,5 +43,9 @@ def share_package(spark: SparkSession) -> None:
 
     Without it, a session started in another folder can't run the package's
     functions. On a cluster the package has to be installed on the executors.
+    Workers also give the memory of large arrays back once they are done with
+    them, since Spark keeps idle workers for later stages.
     """
+    for name, size in (("MALLOC_MMAP_THRESHOLD_", 4 << 20), ("MALLOC_TRIM_THRESHOLD_", 16 << 20)):
+        spark.sparkContext.environment.setdefault(name, str(size))
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))

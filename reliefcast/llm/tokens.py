@@ -4,14 +4,25 @@ from __future__ import annotations
 
 import os
 import re
-from unicodedata import is_normalized
+import sys
+from itertools import groupby
+from unicodedata import category, is_normalized
 
 import numpy as np
 
 #: Runs of letters and digits, and runs of signs.
 _PART = re.compile(r"[^\W_]+|[^\w\s]+(?:_+[^\w\s]*)*|_+(?:[^\w\s]+_*)*")
-#: What would make a part depend on its neighbours, or on Python's view of white space and case.
-_BOUND = re.compile("['\x1c-\x1f\u03a3\u0130]")
+
+
+def _unassigned() -> str:
+    """Ranges of the characters that this Python doesn't know; a tokenizer may know them as letters."""
+    points = (c for c in range(0x80, sys.maxunicode + 1) if category(chr(c)) == "Cn")
+    runs = (list(run) for _, run in groupby(enumerate(points), lambda x: x[1] - x[0]))
+    return "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs)
+
+
+#: What would make a part depend on its neighbours, or on Python's view of letters, white space and case.
+_BOUND = re.compile(f"['\x1c-\x1f\u03a3\u0130{_unassigned()}]")
 #: Parts whose ids a worker remembers; it starts anew when there are more.
 MOST_PARTS = 1_000_000
 
@@ -51,10 +62,11 @@ class TextEncoder:
     def __call__(self, text: str) -> bytes:
         if not self.in_parts or any(t in text for t in self.special) or not is_normalized("NFC", text):
             return self._encode([text])[0]
-        if not _BOUND.search(text):
+        unusual = set(_BOUND.findall("".join(set(text))))
+        if not unusual:
             return self._joined(text)
         # Words with such characters are encoded whole; white space always parts them.
-        return b"".join(self._encode([w])[0] if _BOUND.search(w) else self._joined(w)
+        return b"".join(self._joined(w) if unusual.isdisjoint(w) else self._encode([w])[0]
                         for w in re.findall(r"(?:[^\s]|[\x1c-\x1f])+", text))
 
 

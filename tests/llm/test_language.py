@@ -55,12 +55,12 @@ def test_held_out_and_odd_texts(spark):
     schema = "doc_id long, text string, lang string"
     pieces = [BEGIN, *"abcdefghijklmnoprstuz", "ung", "heit", "lich", "zione", "mente", "nie", "ski"]
     model = fit_languages(spark.createDataFrame([*texts(300, 1), (1, None, "aa"), (2, "x", None)], schema), pieces)
-    rows = texts(150, 2) + [(900, None, "und"), (901, "", "und"), (902, "12 - 3!", "und"), (None, "besamente " * 40_000, "bb")]
+    rows = texts(150, 2) + [(900, None, "und"), (901, "", "und"), (902, "12 - 3!", "und"), (903, "½ ² ① Ⅳ", "und"), (None, "besamente " * 40_000, "bb")]
     docs = spark.createDataFrame(rows, schema).withColumns({"id": F.lit(0), "score": F.lit("x")})
     found = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(docs, model).collect()}
     assert sum(found[i][0] == lang for i, _, lang in rows) >= 0.98 * len(rows)
     assert all(0 <= score <= 1 for _, score in found.values())
-    assert {found[i] for i in (900, 901, 902)} == {("und", 0.0)}
+    assert {found[i] for i in (900, 901, 902, 903)} == {("und", 0.0)}
 
 
 def test_learns_from_whole_words_of_any_length(spark):

@@ -29,6 +29,15 @@ def test_encodes_like_the_tokenizer(tokenizer):
         assert np.frombuffer(encode(text), "<u4").tolist() == expected, repr(text)
 
 
+def test_every_character_next_to_letters_and_signs(tokenizer):
+    encode = TextEncoder(open(TOKENIZER).read())
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 997)]
+    for some in (points[i:i + 10_000] for i in range(0, len(points), 10_000)):
+        texts = [f"ab{chr(c)}cd ({chr(c)}) {chr(c)}. x" for c in some]
+        for text, expected in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+            assert np.frombuffer(encode(text), "<u4").tolist() == expected.ids, ascii(text)
+
+
 def check_places(rows, capacity):
     """Each sequence is filled from 0 without gaps, up to the capacity; returns the number of sequences."""
     sequences = {}
