@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import sys
+from functools import cache
 from itertools import groupby
 from unicodedata import category, is_normalized
 
@@ -14,15 +15,18 @@ import numpy as np
 _PART = re.compile(r"[^\W_]+|[^\w\s]+(?:_+[^\w\s]*)*|_+(?:[^\w\s]+_*)*")
 
 
-def _unassigned() -> str:
-    """Ranges of the characters that this Python doesn't know; a tokenizer may know them as letters."""
+@cache
+def _bound() -> re.Pattern:
+    """What would make a part depend on its neighbours, or on Python's view of letters, white space and case.
+
+    Characters that this Python doesn't know are among it; a tokenizer may know them as letters.
+    """
     points = (c for c in range(0x80, sys.maxunicode + 1) if category(chr(c)) == "Cn")
     runs = (list(run) for _, run in groupby(enumerate(points), lambda x: x[1] - x[0]))
-    return "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs)
+    unknown = "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs)
+    return re.compile(f"['\x1c-\x1f\u03a3\u0130{unknown}]")
 
 
-#: What would make a part depend on its neighbours, or on Python's view of letters, white space and case.
-_BOUND = re.compile(f"['\x1c-\x1f\u03a3\u0130{_unassigned()}]")
 #: Parts whose ids a worker remembers; it starts anew when there are more.
 MOST_PARTS = 1_000_000
 
@@ -62,7 +66,7 @@ class TextEncoder:
     def __call__(self, text: str) -> bytes:
         if not self.in_parts or any(t in text for t in self.special) or not is_normalized("NFC", text):
             return self._encode([text])[0]
-        unusual = set(_BOUND.findall("".join(set(text))))
+        unusual = set(_bound().findall("".join(set(text))))
         if not unusual:
             return self._joined(text)
         # Words with such characters are encoded whole; white space always parts them.
