@@ -138,6 +138,25 @@ def top_drivers(importances: DataFrame, k: int = 15) -> DataFrame:
     return ranked.select(RUN, "rank", clean_name.alias("feature"), "importance")
 
 
+def flood_episodes(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each longest run of consecutive months in which a circle is flooded, with its peak and the kits it needed.
+
+    A month without a row ends an episode like a dry one. Of equal peaks the
+    earliest month counts.
+    """
+    month = 12 * F.year(spec.date) + F.month(spec.date)
+    in_order = Window.partitionBy(spec.entity).orderBy(spec.date)
+    # Within consecutive months, the month and the row number grow alike.
+    flooded = panel.where("inundation_pct > 0").withColumn("_episode", month - F.row_number().over(in_order))
+    return flooded.groupBy(spec.entity, "_episode").agg(
+        F.min(spec.date).alias("start_date"), F.max(spec.date).alias("end_date"), F.count("*").cast("int").alias("months"),
+        F.max("inundation_pct").alias("peak_inundation_pct"),
+        F.max(F.struct("inundation_pct", (-F.unix_date(spec.date)).alias("early"))).alias("_peak"),
+        F.sum(spec.target).cast("long").alias(spec.target),
+    ).select(spec.entity, "start_date", "end_date", "months", "peak_inundation_pct",
+             F.date_from_unix_date(-F.col("_peak.early")).alias("peak_date"), spec.target)
+
+
 def panel_profile(table: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Row and column counts, distinct groups, first and last date of a table."""
     return table.agg(

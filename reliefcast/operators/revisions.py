@@ -39,15 +39,16 @@ def newest(revisions: DataFrame, keys) -> DataFrame:
     return revisions.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in REVISION_COLUMNS])
 
 
-def apply_revisions(panel: DataFrame, winners: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def apply_revisions(panel: DataFrame, winners: DataFrame, spec: PanelSpec = DEFAULT_SPEC, within=()) -> DataFrame:
     """The panel with each winner's non-null values in place; targets recomputed.
 
     ``revision_id`` names the winner, null where a circle-month has none.
-    Winners for circle-months not in the panel change nothing.
+    Winners for circle-months not in the panel change nothing. ``within`` names
+    columns that both have besides the circle and month, such as a model run.
     """
-    w = winners.select(spec.entity, spec.date, "revision_id",
-                       *[F.col(c).alias(f"_r_{c}") for c in REVISED_MEASURES])
-    merged = panel.join(w, [spec.entity, spec.date], "left")
+    keys = [*within, spec.entity, spec.date]
+    w = winners.select(*keys, "revision_id", *[F.col(c).alias(f"_r_{c}") for c in REVISED_MEASURES])
+    merged = panel.join(w, keys, "left")
     merged = merged.withColumns({c: F.coalesce(F.col(f"_r_{c}"), F.col(c)) for c in REVISED_MEASURES})
     return merged.withColumns(demand_columns(merged, spec)).drop(*[f"_r_{c}" for c in REVISED_MEASURES])
 
@@ -70,3 +71,18 @@ def revision_impact(panel: DataFrame, revisions: DataFrame, spec: PanelSpec = DE
     return after.join(winners.select(*keys, "revision_id", "revised_at", "source"), keys).select(
         *keys, "revision_id", "revised_at", "source", "kits_before", F.col(spec.target).alias("kits_after"),
         (F.col(spec.target) - F.col("kits_before")).alias("kits_change"))
+
+
+def panel_as_known(panel: DataFrame, revisions: DataFrame, runs: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """For each model run, the months that had ended when it was trained, with the corrections received by then.
+
+    One row per ``model_run``, circle and month. A correction that came later
+    neither applies nor hides an older one. Months end at midnight UTC. There
+    are few runs, so they travel to the panel and the corrections.
+    """
+    trained = F.broadcast(runs.select("model_run", F.col("trained_at").cast("timestamp").alias("trained_at")))
+    month_end = F.unix_date(F.add_months(spec.date, 1)) * 86_400_000_000
+    known = panel.join(trained, month_end <= F.unix_micros("trained_at")).drop("trained_at")
+    received = dated_revisions(revisions, spec).join(trained, F.col("revised_at") <= F.col("trained_at"))
+    winners = newest(received, ["model_run", spec.entity, spec.date])
+    return apply_revisions(known, winners, spec, within=["model_run"])

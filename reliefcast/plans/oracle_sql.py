@@ -585,6 +585,43 @@ SELECT object_id, date, district, max_rain, mean_rain, sum_rain, inundation_pct,
   CAST(revision_id AS BIGINT) AS revision_id
 FROM merged"""
 
+PANEL_AS_KNOWN_SQL = f"""WITH {CLEAN_PANEL_CTE},
+{_LATEST_REVISION_CTE},
+received AS (
+  SELECT r.model_run, v.*,
+    row_number() OVER (PARTITION BY r.model_run, object_id, date ORDER BY revised_at DESC, revision_id DESC) AS place
+  FROM revs v JOIN model_runs r ON v.revised_at <= r.trained_at
+),
+known AS (
+  SELECT r.model_run, c.object_id, c.date, c.district,
+    COALESCE(w.max_rain, c.max_rain) AS max_rain, COALESCE(w.mean_rain, c.mean_rain) AS mean_rain,
+    COALESCE(w.sum_rain, c.sum_rain) AS sum_rain, COALESCE(w.inundation_pct, c.inundation_pct) AS inundation_pct,
+    COALESCE(w."Population_affected_Total", c."Population_affected_Total") AS people, w.revision_id
+  FROM clean c JOIN model_runs r ON c.date + INTERVAL 1 MONTH <= r.trained_at
+  LEFT JOIN received w ON w.model_run = r.model_run AND w.object_id = c.object_id AND w.date = c.date AND w.place = 1
+)
+SELECT model_run, object_id, date, district, max_rain, mean_rain, sum_rain, inundation_pct,
+  people AS "Population_affected_Total", greatest(people, 0.0) AS affected_population,
+  CAST(ceil(greatest(people, 0.0) / 5.0) AS BIGINT) AS kits_required, CAST(revision_id AS BIGINT) AS revision_id
+FROM known"""
+
+FLOOD_EPISODES_SQL = f"""WITH {CLEAN_PANEL_CTE},
+flooded AS (SELECT object_id, date, inundation_pct, kits_required FROM clean WHERE inundation_pct > 0),
+marked AS (
+  SELECT f.*, p.date IS NULL AS begins
+  FROM flooded f LEFT JOIN flooded p ON p.object_id = f.object_id AND p.date + INTERVAL 1 MONTH = f.date
+),
+numbered AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY object_id ORDER BY date) AS episode FROM marked
+),
+peaks AS (
+  SELECT *, row_number() OVER (PARTITION BY object_id, episode ORDER BY inundation_pct DESC, date) AS place FROM numbered
+)
+SELECT object_id, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS months,
+  max(inundation_pct) AS peak_inundation_pct, max(CASE WHEN place = 1 THEN date END) AS peak_date,
+  CAST(sum(kits_required) AS BIGINT) AS kits_required
+FROM peaks GROUP BY object_id, episode"""
+
 
 # Query name to the statement of what it returns.
 SQL: dict[str, str] = {
@@ -645,6 +682,8 @@ SQL: dict[str, str] = {
     "district_backtest_errors": DISTRICT_BACKTEST_ERRORS_SQL,
     "stream_latest_revisions": STREAM_LATEST_REVISIONS_SQL,
     "merge_panel_revisions": MERGE_PANEL_REVISIONS_SQL,
+    "panel_as_known": PANEL_AS_KNOWN_SQL,
+    "flood_episodes": FLOOD_EPISODES_SQL,
 }
 
 

@@ -27,8 +27,8 @@ from reliefcast.operators import scenario as scen_ops
 from reliefcast.functions.scalars import period_start
 from reliefcast.plans import monthly
 from reliefcast.sources.tables import (
-    CENTROIDS, FORECASTS, MODEL_RUNS, RAW_PANEL, REVISIONS, RUN_IMPORTANCES, input_state, read_stage,
-    read_table, workspace, write_table,
+    CENTROIDS, FORECASTS, MODEL_RUNS, RAW_PANEL, REVISIONS, RUN_IMPORTANCES, input_state, path_exists,
+    read_optional_table, read_stage, read_table, workspace, write_table,
 )
 from reliefcast.spec import DEFAULT_SPEC
 
@@ -115,7 +115,7 @@ def _forecasts(spark, d):
 
 
 def _runs(spark, d):
-    return read_table(spark, d, MODEL_RUNS)
+    return read_optional_table(spark, d, MODEL_RUNS)
 
 
 def _allocation(spark, d):
@@ -402,7 +402,7 @@ def priority_list(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_drivers(spark: SparkSession, d: str) -> DataFrame:
-    return report_ops.top_drivers(read_table(spark, d, RUN_IMPORTANCES))
+    return report_ops.top_drivers(read_optional_table(spark, d, RUN_IMPORTANCES))
 
 
 # ---------------------------------------------------------------- evaluation of stored scores
@@ -443,9 +443,34 @@ def describe_measures_approx(spark: SparkSession, d: str) -> DataFrame:
 
 
 def group_history(spark: SparkSession, d: str) -> DataFrame:
+    """Each district's monthly history; empty as long as there is no panel."""
+    if not path_exists(spark, f"{d}/{RAW_PANEL}.parquet"):
+        return spark.createDataFrame([], "district string, date date, mean_rain double, inundation_pct double, "
+                                         "kits_required long")
     return report_ops.group_history(_training(spark, d), SPEC)
 
 
+def flood_episodes(spark: SparkSession, d: str) -> DataFrame:
+    """When each circle was flooded, for how long and how badly, and the kits that it needed."""
+    return report_ops.flood_episodes(_clean(spark, d), SPEC)
+
+
+def publish_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Write every table that an operations dashboard shows, and return how many rows each has.
+
+    A missing panel, metrics or importances table counts as one without rows;
+    missing forecasts are an error. A rerun replaces the tables.
+    """
+    if not path_exists(spark, f"{d}/{FORECASTS}.parquet"):
+        raise FileNotFoundError(f"no scored forecasts to report on: {d}/{FORECASTS}.parquet doesn't exist")
+    root, rows = _paths(spark, "publish_reports", d).root, []
+    for report in (forecast_domains, forecast_kpis, map_points, top_need, forecast_table, group_history, top_drivers):
+        path = os.path.join(root, report.__name__)
+        write_table(report(spark, d), path)
+        rows.append((report.__name__, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "report string, rows long")
+
+
 def top_historical_demand(spark: SparkSession, d: str) -> DataFrame:
     return report_ops.top_historical_demand(_training(spark, d), 15, SPEC)
 
@@ -539,7 +564,16 @@ def merge_panel_revisions(spark: SparkSession, d: str) -> DataFrame:
     """Upsert the newest corrections into the stored clean panel."""
     from reliefcast.plans.panel_store import merge_revisions_into_store
     paths = _paths(spark, "merge_panel_revisions", d)
-    return merge_revisions_into_store(spark, _clean(spark, d), read_table(spark, d, REVISIONS), paths.root, SPEC)
+    # A store belongs to one state of the panel; corrections may come and go.
+    root = os.path.join(paths.root, input_state(spark, f"{d}/{RAW_PANEL}.parquet"))
+    return merge_revisions_into_store(spark, _clean(spark, d), read_table(spark, d, REVISIONS), root, SPEC)
+
+
+def panel_as_known(spark: SparkSession, d: str) -> DataFrame:
+    """The corrected panel as each stored model run could know it, for backtests that don't look ahead."""
+    known = rev_ops.panel_as_known(_clean(spark, d), read_table(spark, d, REVISIONS), _runs(spark, d), SPEC)
+    return known.select("model_run", "object_id", "date", "district", *rev_ops.REVISED_MEASURES, "affected_population",
+                        "kits_required", "revision_id")
 
 
 def stream_latest_revisions(spark: SparkSession, d: str) -> DataFrame:

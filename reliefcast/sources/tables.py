@@ -30,6 +30,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+#: Columns of the tables that reports can do without.
+OPTIONAL_TABLES = {
+    MODEL_RUNS: "model_run string, trained_at timestamp, MAE_kits double, RMSE_kits double, "
+                "MAPE_positive_months_percent double, R2_all_rows double, positive_target_rows_in_test long, "
+                "test_rows long, train_rows long, test_start_date string, test_end_date string, target_definition string",
+    RUN_IMPORTANCES: "model_run string, feature string, importance double",
+}
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a table of :data:`OPTIONAL_TABLES` that doesn't exist yet reads as empty."""
+    if path_exists(spark, os.path.join(data_dir, f"{name}.parquet")):
+        return read_table(spark, data_dir, name)
+    return spark.createDataFrame([], OPTIONAL_TABLES[name])
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw panel delivered as header CSV with an open schema.
 
