@@ -82,6 +82,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, islands: int = 3, epoch
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def training_sequences(packed: DataFrame, ids: DataFrame, key: str = "key") -> DataFrame:
+    """One row per sequence: ``sequence_id``, its ``length``, its token ``ids`` and the ``pieces`` they come from.
+
+    ``packed`` holds the placed pieces, ``ids`` the ``ids`` of each piece;
+    ``key`` names a piece in both. ``pieces`` lists the other columns of
+    ``packed`` by offset. A sequence is as long as its capacity at most, so no
+    group grows with the corpus.
+    """
+    about = [c for c in packed.columns if c not in (key, "sequence_id", "offset")]
+    piece = F.struct("offset", F.struct("offset", *about).alias("piece"), "ids")
+    rows = packed.join(ids.select(key, "ids").hint("merge"), key).groupBy("sequence_id").agg(
+        F.sum("length").alias("length"), F.collect_list(piece).alias("all"))
+    by_offset = F.array_sort("all", lambda a, b: (a["offset"] - b["offset"]).cast("int"))
+    return rows.withColumn("all", by_offset).select("sequence_id", "length", F.flatten("all.ids").alias("ids"),
+                                                    F.col("all.piece").alias("pieces"))
+
+
 def _evolved(pieces, capacity, islands, epochs, population, children, shard):
     """(item, shard, bin, offset, tight) for every piece; ``tight`` is false in each shard's emptiest bin."""
     shards = max(1, -(-pieces.count() // shard))

@@ -21,6 +21,16 @@ def new_folder(spark: SparkSession, what: str) -> str:
     return path
 
 
+def lasting_folder(spark: SparkSession, what: str) -> str:
+    """A new folder for results that stay when the application ends.
+
+    It lies in the folder that ``spark.reliefcast.output.dir`` names, or else in
+    the shared one. Each run gets its own; nothing is replaced.
+    """
+    name, root = f"{what}-{uuid.uuid4().hex}", spark.conf.get("spark.reliefcast.output.dir", None)
+    return f"{root}/{name}" if root else workspace(spark, "results", name)
+
+
 def stored(df: DataFrame, what: str) -> DataFrame:
     """Write ``df`` once and read it back.
 

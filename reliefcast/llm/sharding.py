@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from .scratch import read_table, stored
 
-#: Bits looked ahead in one round; shards seldom need more than their average depth and a few.
-AHEAD = 5
+#: Bits looked ahead of the average depth in the first step, and of the oversized shards in later ones.
+FIRST, AHEAD = 2, 5
 
 
 def extendible_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -22,30 +22,27 @@ def extendible_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", t
     shard of its own. Rows are hashed by id and text, so null and repeated ids
     spread like others; only rows equal in both can't be split.
 
-    All levels of the directory are summed at once from counts of short hash
-    ranges, so the number of jobs doesn't grow with the number of shards.
+    A step sums several levels of the directory from counts of short hash
+    ranges, and later steps see only the rows of shards that are still too
+    large. So the number of jobs doesn't grow with the number of shards. The
+    directory is joined by its hash ranges and never sent whole to a task.
     """
     h = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
     left = stored(docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.octet_length(F.col(f"`{text_col}`")), F.lit(0))
                               .cast("long").alias("n_bytes"), h.alias("h")), "hashes")
     total = left.agg(F.sum("n_bytes")).first()[0] or 0
-    depth, top = 0, min(64, math.ceil(math.log2(max(total / max_bytes, 1))) + AHEAD)
+    depth, top = 0, min(60, math.ceil(math.log2(max(total / max_bytes, 1))) + FIRST)
     done = []
     while True:
-        bits = F.lpad(F.bin("h"), 64, "0")
-        left = left.withColumn("cell", F.substring(bits, 1, top))
+        left = left.withColumn("cell", F.shiftrightunsigned("h", 64 - top))
         cells = stored(left.groupBy("cell").agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n")), "cells")
-        prefixes = cells.select("*", F.explode(F.sequence(F.lit(depth), F.lit(top))).alias("depth")).withColumn(
-            "shard", F.substring("cell", F.lit(1), F.col("depth")))
-        fits = (F.sum("n_bytes") <= max_bytes) | (F.sum("n") == 1) | F.lit(top == 64) & (F.col("depth") == 64)
-        small = prefixes.groupBy("depth", "shard").agg(fits.alias("fits")).where("fits")
-        directory = stored(prefixes.join(small, ["depth", "shard"]).groupBy("cell")
-                           .agg(F.min_by("shard", "depth").alias("shard")), "directory")
-        placed = left.join(directory, "cell", "left")
-        done.append(placed.where("shard is not null").select("id", "n_bytes", "shard"))
-        if top == 64 or directory.count() == cells.count():
+        directory = _directory(cells, depth, top, max_bytes)
+        placed = left.join(directory.hint("merge"), "cell", "left")
+        shard = F.substring(F.lpad(F.bin("h"), 64, "0"), F.lit(1), F.col("depth"))
+        done.append(placed.where("depth is not null").select("id", "n_bytes", shard.alias("shard")))
+        if top == 64 or cells.where((F.col("n_bytes") > max_bytes) & (F.col("n") > 1)).isEmpty():
             break
-        left = stored(placed.where("shard is null").select("id", "n_bytes", "h"), "oversized")
+        left = stored(placed.where("depth is null").select("id", "n_bytes", "h"), "oversized")
         depth, top = top + 1, min(64, top + AHEAD)
     out = done[0]
     for more in done[1:]:
@@ -53,6 +50,23 @@ def extendible_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", t
     return out.withColumnRenamed("id", id_col)
 
 
+def _directory(cells: DataFrame, depth: int, top: int, max_bytes: int) -> DataFrame:
+    """``(cell, depth)``: how many bits the shard of a hash range has; ranges whose shard is still too large are absent.
+
+    ``cells`` are ranges of ``top`` bits; prefixes shorter than ``depth`` are known to be too large.
+    """
+    levels = cells.select("*", F.explode(F.sequence(F.lit(depth), F.lit(top))).alias("depth"))
+    prefix = F.expr(f"shiftrightunsigned(cell, {top} - depth)")
+    fits = (F.sum("n_bytes") <= max_bytes) | (F.sum("n") == 1) | (F.col("depth") == 64)
+    small = levels.groupBy("depth", prefix.alias("prefix")).agg(fits.alias("fits")).where("fits").drop("fits")
+    # A prefix is a shard when it fits and the one that is a bit shorter doesn't.
+    above = small.select((F.col("depth") + 1).alias("depth"), F.col("prefix").alias("half"))
+    shards = small.withColumn("half", F.shiftrightunsigned("prefix", 1)).join(above.hint("merge"), ["depth", "half"], "left_anti")
+    first = F.expr(f"shiftleft(prefix, {top} - depth)")
+    last = first + F.expr(f"shiftleft(1L, {top} - depth) - 1")
+    return shards.select(F.explode(F.sequence(first, last)).alias("cell"), "depth")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, with shards of at most 4 MB of text."""
     return extendible_shards(read_table(spark, data_dir, "documents"), 4 << 20)

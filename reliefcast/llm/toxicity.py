@@ -3,8 +3,9 @@
 Texts are folded first, so that disguised spellings meet the lexicon: letters
 of other scripts that look Latin become Latin, digits and signs that stand for
 letters become letters, and ``l`` and ``i``, which ``1`` can stand for, become
-one. The lexicon's words, word beginnings and exceptions are matched together,
-the longest one first; what an exception covers doesn't count.
+one. The lexicon's words, word beginnings and exceptions, which can be phrases,
+are matched together, the longest one first; what an exception covers doesn't
+count.
 """
 
 from __future__ import annotations
@@ -68,14 +69,21 @@ class Lexicon:
         """A function from a text's folded words to (sum of matched weights, number of words)."""
         automaton = ahocorasick.Automaton()
         for entry, weight in self.weights.items():
-            automaton.add_word(entry, weight)
+            automaton.add_word(entry, (len(entry), weight))
         automaton.make_automaton()
         some = bool(self.weights)
 
         def match(words: list[str]) -> tuple[float, int]:
             # Two blanks between words let neighbouring words match, each with its own.
-            text = f" {'  '.join(words)} "
-            return (sum(w for _, w in automaton.iter_long(text)) if some else 0.0), len(words)
+            longest = {}  # by start; longer matches end later, so they come later
+            for end, (length, weight) in automaton.iter(_entry(words)) if some else ():
+                longest[end - length] = end, weight
+            total, covered = 0.0, -1
+            for start in sorted(longest):
+                if start >= covered:
+                    covered, weight = longest[start]
+                    total += weight
+            return total, len(words)
 
         return match
 
@@ -99,29 +107,44 @@ def _features(found: float, words: int) -> tuple[float, float]:
     return math.log1p(found), math.log1p(100 * found / max(words, 20))
 
 
+#: Hashes that two labelled texts must share to count as near copies.
+SIGNS = 4
+
+
 def _vocabulary(batches):
-    """Each text's distinct folded words, under a number that near copies mostly share."""
+    """Each text's folded words, under a number that near copies mostly share and other texts don't."""
     fold = Folder()
     for batch in batches:
         for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
             hashes, counts = shingles(part.column("text"), 3)
             ends = np.cumsum(counts)
-            sign = [int(mix(hashes[b - n:b]).min().view(np.int64)) if n else 0 for b, n in zip(ends, counts)]
+            # The least of all hashes, in several orders: one common passage doesn't decide them all.
+            orders = [mix(hashes ^ np.uint64(k)) for k in range(SIGNS)]
+            sign = [hash(tuple(int(o[b - n:b].min()) for o in orders)) if n else 0 for b, n in zip(ends, counts)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("toxic"), pa.array(sign, pa.int64()),
-                 pa.array([sorted(set(fold(t.as_py()))) for t in part.column("text")], pa.list_(pa.string()))],
+                 pa.array([fold(t.as_py()) for t in part.column("text")], pa.list_(pa.string()))],
                 names=["toxic", "sign", "words"])
 
 
+def _entry(words) -> str:
+    """Folded words as the matcher reads them."""
+    return f" {'  '.join(words)} "
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most_rows: int = 20_000,
                  exceptions: tuple[str, ...] = (), most_entries: int = 5000, seed: int = 23) -> ToxicityModel:
     """Learn a lexicon and its scale from texts labelled 0 or 1.
 
     Rows with a null text or label are ignored. At most about ``most_rows``
-    rows, drawn at random, are used. Of near copies one is counted. A word or a
-    beginning of four to eight letters enters the lexicon when it is at least
-    ten times likelier in toxic texts; ordinary words that share a toxic
-    beginning become exceptions. ``exceptions`` adds phrases that never count.
+    rows, drawn at random, are used. Of near copies with the same label one is
+    counted. A word or a beginning of four to eight letters enters the lexicon
+    when it is at least ten times likelier in toxic texts. Exceptions are
+    learned too: ordinary words that share a toxic beginning, and phrases of two
+    or three words around a toxic word that at least three clean texts use and
+    toxic ones hardly more often. ``exceptions`` adds phrases that never count.
+    Of entries, of ordinary words and of phrases the ``most_entries`` most
+    frequent are kept each, which bounds the lexicon.
     Without toxic texts every score is near the share of toxic labels, which
     is 0, and without any labels it is a half.
     """
@@ -130,26 +153,31 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     rows = stored(rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < (1 << 20) * share), "labelled")
     texts = stored(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
                    .mapInArrow(_vocabulary, "toxic int, sign long, words array<string>")
-                   .groupBy("sign").agg(F.min_by("toxic", F.size("words")).alias("toxic"),
-                                        F.min_by("words", F.size("words")).alias("words")), "vocabulary")
+                   .groupBy("sign", "toxic").agg(F.min_by("words", F.size("words")).alias("words")), "vocabulary")
     of = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     clean, toxic = of.get(0, 0), of.get(1, 0)
-    folder = Folder()
     weights = {}
     if toxic:
-        weights = _learned(texts, clean, toxic, most_entries)
-    weights |= {f" {'  '.join(folder(e))} ": 0.0 for e in exceptions}
+        odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
+        weights = _learned(texts, odds, most_entries)
+        weights |= _harmless_phrases(texts, Lexicon(weights), odds, most_entries)
+    folder = Folder()
+    weights |= {_entry(folder(e)): 0.0 for e in exceptions}
     return _scaled(rows, Lexicon(weights))
 
 
-def _learned(texts: DataFrame, clean: int, toxic: int, most_entries: int) -> dict[str, float]:
-    words = stored(texts.select("toxic", F.explode("words").alias("word")).groupBy("word")
-                   .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")), "words")
+def _counted(texts: DataFrame, parts, name: str) -> DataFrame:
+    """How many toxic and clean texts have each element of the array ``parts``."""
+    return (texts.select("toxic", F.explode(F.array_distinct(parts)).alias(name)).groupBy(name)
+            .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
+
+
+def _learned(texts: DataFrame, odds, most_entries: int) -> dict[str, float]:
+    words = stored(_counted(texts, "words", "word"), "words")
     starts = F.transform(F.sequence(F.lit(4), F.lit(8)), lambda n: F.concat(F.lit(" "), F.substring("word", F.lit(1), n)))
     entry = F.when(F.length("word") >= 4, F.array_union(F.array(F.concat(F.lit(" "), "word", F.lit(" "))),
                                                         F.filter(starts, lambda s: F.length(s) <= F.length("word"))))
     entry = F.coalesce(entry, F.array(F.concat(F.lit(" "), "word", F.lit(" "))))
-    odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
     scored = (words.select(F.explode(entry).alias("entry"), "bad", "good").groupBy("entry")
               .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).withColumn("weight", odds))
     chosen = (scored.where((F.col("bad") >= 5) & (F.col("weight") >= math.log(10)))
@@ -160,12 +188,31 @@ def _learned(texts: DataFrame, clean: int, toxic: int, most_entries: int) -> dic
         # The entries are few, so they can travel to the words.
         known = texts.sparkSession.createDataFrame([(b,) for b in begins], "start string")
         plain = (words.where("good >= 3").withColumn("weight", odds).where("weight < 1")
-                 .select("word", F.explode(starts).alias("start")).join(F.broadcast(known), "start")
-                 .select("word").distinct().orderBy("word").limit(most_entries).collect())
-        weights |= {f" {r.word} ": 0.0 for r in plain}
+                 .select("word", "good", F.explode(starts).alias("start")).join(F.broadcast(known), "start")
+                 .select("word", "good").distinct().orderBy(F.desc("good"), "word").limit(most_entries).collect())
+        weights |= {_entry([r.word]): 0.0 for r in plain}
     return weights
 
 
+def _harmless_phrases(texts: DataFrame, lexicon: Lexicon, odds, most_entries: int) -> dict[str, float]:
+    """Phrases around toxic words that clean texts use as well, as exceptions."""
+    def run(batches):
+        match, bad = lexicon.matcher(), {}
+        for batch in batches:
+            found = []
+            for words in batch.column("words").to_pylist():
+                for w in set(words).difference(bad):
+                    bad[w] = match([w])[0] > 0
+                spans = ((i + a, i + b) for i, w in enumerate(words) if bad[w] for a, b in ((-1, 1), (0, 2), (-1, 2)))
+                found.append([_entry(words[a:b]) for a, b in spans if a >= 0 and b <= len(words)])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))],
+                                             names=["toxic", "phrases"])
+
+    phrases = _counted(texts.select("toxic", "words").mapInArrow(run, "toxic int, phrases array<string>"), "phrases", "phrase")
+    plain = phrases.where("good >= 3").where(odds < 1).orderBy(F.desc("good"), "phrase").limit(most_entries).collect()
+    return {r.phrase: 0.0 for r in plain}
+
+
 def _scaled(rows: DataFrame, lexicon: Lexicon) -> ToxicityModel:
     """Fit how the matched weight, in total and by length, turns into a probability."""
     def run(batches):

@@ -1,6 +1,10 @@
+import os
 import random
+import struct
+from zlib import crc32
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -46,6 +50,16 @@ def test_run_packs_the_documents_that_stay(spark, folder):
     packed = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in packed} == {*range(100), 202, 203, 204, None}
     assert all(r.offset + r.length <= 4096 for r in packed)
+    sequences = {r.sequence_id: r for r in spark.read.parquet(packed[0].sequences).collect()}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    for r in packed:
+        row = sequences[r.sequence_id]
+        ids = row.ids[r.offset:r.offset + r.length]
+        assert crc32(struct.pack(f"<{len(ids)}I", *ids)) == r.ids_crc32 and len(row.ids) == row.length
+        assert (r.doc_id, r.piece, r.offset) in {(p.doc_id, p.piece, p.offset) for p in row.pieces}
+        if r.doc_id in range(2, 100):  # documents that no stage changes
+            assert ids == [*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
 
 
 def test_empty_tables(spark, folder, tmp_path):

@@ -37,3 +37,22 @@ def test_equal_rows_stay_together(spark):
     out = extendible_shards(docs, 6).collect()
     assert len(out) == 11 and len({r.shard for r in out if r.doc_id == 1}) == 1
     assert len({r.shard for r in out}) == 2
+
+
+def test_equals_a_directory_split_step_by_step(spark):
+    rng = random.Random(4)
+    rows = [(i, "x" * rng.choice([1, 9, 70, 600])) for i in range(700)] + [(1, "again")] * 3 + [(800, "y" * 20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bits = [(format(r.h & (1 << 64) - 1, "064b"), r.doc_id, r.n)
+            for r in docs.select("doc_id", F.xxhash64("doc_id", "text").alias("h"), F.length("text").alias("n")).collect()]
+    for limit in (60, 1000, 10**6):
+        directory, open_ = {}, [""]
+        while open_:
+            shard = open_.pop()
+            inside = [b for b in bits if b[0].startswith(shard)]
+            if len(inside) < 2 or sum(n for _, _, n in inside) <= limit or len(shard) == 64:
+                directory[shard] = inside
+            else:
+                open_ += [shard + "0", shard + "1"]
+        expected = sorted((i, n, shard) for shard, inside in directory.items() for _, i, n in inside)
+        assert sorted(tuple(r) for r in extendible_shards(docs, limit).collect()) == expected

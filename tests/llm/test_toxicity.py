@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from reliefcast.llm.toxicity import Folder, Lexicon, fit_toxicity, score_toxicity, without_toxic
+from reliefcast.llm.toxicity import Folder, Lexicon, fit_toxicity, fold_word, score_toxicity, without_toxic
 
 PLAIN = [f"{a}{b}" for a in ("ga", "le", "mor", "tis", "pun") for b in ("den", "ter", "fol", "wick", "sam", "ria")]
 # Insults made up for the tests.
@@ -53,3 +53,35 @@ def test_exceptions_cover_what_they_contain():
     assert match(fold("cock cock")) == (4.0, 2)
     assert match(fold("Scunthorpe")) == (0.0, 1)
     assert match([]) == (0.0, 0)
+
+
+def test_matching_equals_a_search_at_every_place():
+    rng = random.Random(3)
+    words = ["ab", "abc", "b", "ca", "cab", "a"]
+    for _ in range(300):
+        entries = {f" {'  '.join(rng.choices(words, k=rng.randint(1, 3)))} ": rng.choice([0.0, 1.0, 2.0]) for _ in range(5)}
+        entries |= {f" {rng.choice(words)}": 4.0 for _ in range(2)}
+        said = rng.choices(words, k=rng.randrange(12))
+        text, at, total = f" {'  '.join(said)} ", 0, 0.0
+        while at < len(text):
+            here = max((e for e in entries if text.startswith(e, at)), key=len, default="")
+            total += entries.get(here, 0.0)
+            at += len(here) or 1
+        assert Lexicon(entries).matcher()(said) == (total, len(said)), (entries, said)
+
+
+def test_harmless_phrases_are_learned(spark):
+    # "blimbert" is an insult made up for the test, "blimbert valve" a made-up machine part.
+    rows = texts(600, 5, BAD)
+    rows = [(i, t + " the blimbert valve leaks" if i % 60 == 1 else t, toxic) for i, t, toxic in rows]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    said = [(1, "ga the blimbert valve leaks again"), (2, "ga you blimbert leaks again"), (3, "ga the valve leaks again")]
+    score = {r.doc_id: r.toxicity for r in score_toxicity(spark.createDataFrame(said, "doc_id long, text string"), model).collect()}
+    assert score[1] == score[3] < 0.5 < score[2]
+
+
+def test_texts_with_a_common_passage_all_count(spark):
+    passage = " ".join(PLAIN[:25])
+    rows = [(f"{passage} {t}", toxic) for _, t, toxic in texts(200, 6, BAD)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(model.lexicon.weights.get(f" {fold_word(w)} ", 0) > 0 for w in BAD)
