@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reliefcast.llm.contamination import find_items
 from reliefcast.llm.lines import drop_shared_lines
-from reliefcast.llm.packing import pack_pieces, token_pieces
-from reliefcast.llm.scratch import read_table, share_package, stored
+from reliefcast.llm.packing import pack_pieces, token_pieces, training_sequences
+from reliefcast.llm.scratch import lasting_folder, read_table, share_package, stored
 from reliefcast.llm.similar import similar_groups
 from reliefcast.llm.toxicity import fit_toxicity, without_toxic
 
@@ -52,10 +52,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of at most 4096 tokens."""
+    """Tokenize the documents and place their pieces in sequences of at most 4096 tokens.
+
+    The sequences with their token ids are written to a lasting folder, which
+    the column ``sequences`` of the returned pieces names.
+    """
     share_package(spark)
-    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return pack_pieces(stored(pieces, "pieces"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = stored(token_pieces(docs, tokenizer, with_ids=True).withColumn("key", F.monotonically_increasing_id()), "pieces")
+    # Only lengths are packed; the ids join their places afterwards.
+    packed = stored(pack_pieces(pieces.drop("ids")), "packed")
+    folder = lasting_folder(spark, "sequences")
+    training_sequences(packed, pieces).write.parquet(folder)
+    return packed.drop("key").withColumn("sequences", F.lit(folder))
 
 
 STAGES = [
@@ -68,7 +77,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the documents of ``sf_dir`` through all stages; returns the packed pieces."""
+    """Put the documents of ``sf_dir`` through all stages; returns the packed pieces.
+
+    Their column ``sequences`` names the folder with the token ids to train on.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
