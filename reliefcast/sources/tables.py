@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reliefcast.sources.csv_records import csv_records
+
 # Raw input tables of the project, by name.
 RAW_PANEL = "circle_months"
 REVISIONS = "circle_revisions"
@@ -23,6 +25,7 @@ CENTROIDS = "district_centroids"
 FORECASTS = "circle_forecasts"
 MODEL_RUNS = "model_runs"
 RUN_IMPORTANCES = "run_importances"
+DELIVERIES = "kit_deliveries"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,11 +55,14 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     Every column is read as text, so unknown columns travel along and the
     cleaning rules decide what each value means. An empty field is null, quoted
     or not; all other text arrives unchanged, also over several lines. A
-    missing path is an error.
+    missing path is an error. Files are read in blocks, so one large file keeps
+    many tasks busy. All files have the columns of the first.
     """
-    rows = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    names = [F.col("`" + c.replace("`", "``") + "`") for c in rows.columns]
-    return rows.select(*[F.when(c != "", c).alias(n) for c, n in zip(names, rows.columns)])
+    names = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).columns
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    rows = csv_records(spark, path).select(F.from_csv("record", fields, {"escape": '"', "maxCharsPerColumn": "-1"}).alias("r"))
+    values = [F.col(f"r.c{i}") for i in range(len(names))]
+    return rows.select(*[F.when(c != "", c).alias(n) for c, n in zip(values, names)])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
