@@ -7,7 +7,7 @@ mergeable aggregate, so a run of any size is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefcast.functions.ranking import with_global_position
@@ -179,3 +179,34 @@ def allocation_hindsight(alloc: DataFrame, forecasts: DataFrame, panel: DataFram
         *key, "predicted_kits", "lower_bound_kits", "upper_bound_kits", "actual_kits", "unobserved_circles",
         F.col("actual_kits").between(F.col("lower_bound_kits"), F.col("upper_bound_kits")).alias("within_bounds"),
         available.alias("available_kits"), F.greatest(F.col("actual_kits") - available, F.lit(0)).cast("long").alias("unmet_kits"))
+
+
+def calibrated_bounds(alloc: DataFrame, hindsight: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Bounds around each district's predicted kits that would have held in 90 % of the run's earlier district months.
+
+    The half-width is the k-th smallest of the n absolute errors of earlier
+    months, with k = 9 (n + 1) / 10 rounded up. Without enough earlier months
+    the bounds are null. ``coverage`` is the share of a month's observed
+    districts whose need lay within them.
+    """
+    month = ["model_run", spec.date]
+    errors = hindsight.select("model_run", F.col(spec.date).alias("_earlier"),
+                              F.abs(F.col("actual_kits") - F.col("predicted_kits")).alias("_error"))
+    by_month = Window.partitionBy(*month)
+    ranked = (alloc.select(*month).distinct().join(errors, "model_run").where(F.col("_earlier") < F.col(spec.date))
+              .select(*month, "_error", F.row_number().over(by_month.orderBy("_error")).alias("_k"),
+                      F.count("*").over(by_month).alias("_n")))
+    widths = ranked.groupBy(*month).agg(
+        F.max("_n").alias("calibration_rows"),
+        F.max(F.when(F.col("_k") == F.ceil((F.col("_n") + 1) * 9 / 10), F.col("_error"))).alias("_half"))
+    actual = hindsight.select(*month, spec.group, "actual_kits")
+    p, lower, upper = (F.col(c) for c in ("predicted_kits", "lower_bound_kits", "upper_bound_kits"))
+    rows = alloc.select(*month, spec.group, "predicted_kits").join(widths, month, "left").join(actual, [*month, spec.group], "left")
+    rows = rows.withColumns({"lower_bound_kits": F.when(F.col("_half").isNotNull(), F.greatest(p - F.col("_half"), F.lit(0))),
+                             "upper_bound_kits": p + F.col("_half")})
+    rows = rows.withColumn("within_bounds", (lower <= F.col("actual_kits")) & (F.col("actual_kits") <= upper))
+    rows = rows.withColumn("within_bounds", F.when(lower.isNotNull() & F.col("actual_kits").isNotNull(), F.col("within_bounds")))
+    return rows.select(*month, spec.group, "predicted_kits", lower.cast("long").alias("lower_bound_kits"),
+                       upper.cast("long").alias("upper_bound_kits"),
+                       F.coalesce("calibration_rows", F.lit(0)).cast("long").alias("calibration_rows"), "actual_kits",
+                       "within_bounds", F.avg(F.col("within_bounds").cast("int")).over(by_month).alias("coverage"))

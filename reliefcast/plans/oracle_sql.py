@@ -622,6 +622,37 @@ SELECT object_id, min(date) AS start_date, max(date) AS end_date, CAST(count(*)
   CAST(sum(kits_required) AS BIGINT) AS kits_required
 FROM peaks GROUP BY object_id, episode"""
 
+KIT_STOCK_LEDGER_SQL = f"""WITH RECURSIVE {CLEAN_PANEL_CTE},
+notes AS (SELECT DISTINCT * FROM kit_deliveries),
+delivered AS (
+  SELECT {_trim('upper(district)')} AS district, CAST(date_trunc('month', delivered_on) AS DATE) AS date,
+    sum(COALESCE(kits, 0)) AS kits
+  FROM notes GROUP BY ALL
+),
+needed AS (SELECT district, date, sum(kits_required) AS kits FROM clean GROUP BY ALL),
+span AS (SELECT least((SELECT min(date) FROM needed), (SELECT min(date) FROM delivered)) AS first, max(date) AS last FROM needed),
+moves AS MATERIALIZED (
+  SELECT p.district, CAST(m.date AS DATE) AS date, CAST(COALESCE(d.kits, 0) AS BIGINT) AS delivered,
+    CAST(COALESCE(n.kits, 0) AS BIGINT) AS needed
+  FROM (SELECT district FROM delivered UNION SELECT district FROM needed) p
+  CROSS JOIN (SELECT unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS date FROM span) m
+  LEFT JOIN delivered d ON d.district = p.district AND d.date = m.date
+  LEFT JOIN needed n ON n.district = p.district AND n.date = m.date
+),
+ledger AS (
+  SELECT district, date, CAST(0 AS BIGINT) AS opening, delivered, needed,
+    greatest(greatest(delivered, 0) - needed, 0) AS closing
+  FROM moves WHERE date = (SELECT first FROM span)
+  UNION ALL
+  SELECT m.district, m.date, l.closing, m.delivered, m.needed,
+    greatest(greatest(l.closing + m.delivered, 0) - m.needed, 0)
+  FROM ledger l JOIN moves m ON m.district = l.district AND m.date = l.date + INTERVAL 1 MONTH
+)
+SELECT district, date, opening AS opening_kits, delivered AS delivered_kits, needed AS needed_kits,
+  least(greatest(opening + delivered, 0), needed) AS handed_out_kits,
+  needed - least(greatest(opening + delivered, 0), needed) AS unmet_kits, closing AS closing_kits
+FROM ledger"""
+
 
 # Query name to the statement of what it returns.
 SQL: dict[str, str] = {
@@ -684,6 +715,7 @@ SQL: dict[str, str] = {
     "merge_panel_revisions": MERGE_PANEL_REVISIONS_SQL,
     "panel_as_known": PANEL_AS_KNOWN_SQL,
     "flood_episodes": FLOOD_EPISODES_SQL,
+    "kit_stock_ledger": KIT_STOCK_LEDGER_SQL,
 }
 
 

@@ -20,6 +20,7 @@ from reliefcast.operators import allocation as alloc_ops
 from reliefcast.operators import clean as clean_ops
 from reliefcast.operators import evaluation as eval_ops
 from reliefcast.operators import features as feat_ops
+from reliefcast.operators import kits as kit_ops
 from reliefcast.operators import model as model_ops
 from reliefcast.operators import reports as report_ops
 from reliefcast.operators import revisions as rev_ops
@@ -27,7 +28,7 @@ from reliefcast.operators import scenario as scen_ops
 from reliefcast.functions.scalars import period_start
 from reliefcast.plans import monthly
 from reliefcast.sources.tables import (
-    CENTROIDS, FORECASTS, MODEL_RUNS, RAW_PANEL, REVISIONS, RUN_IMPORTANCES, input_state, path_exists,
+    CENTROIDS, DELIVERIES, FORECASTS, MODEL_RUNS, RAW_PANEL, REVISIONS, RUN_IMPORTANCES, input_state, path_exists,
     read_optional_table, read_stage, read_table, workspace, write_table,
 )
 from reliefcast.spec import DEFAULT_SPEC
@@ -612,3 +613,20 @@ def shortage_trend(spark: SparkSession, d: str) -> DataFrame:
 def allocation_hindsight(spark: SparkSession, d: str) -> DataFrame:
     """Past allocations beside the kits each district turned out to need."""
     return eval_ops.allocation_hindsight(_allocation(spark, d), _forecasts(spark, d), _clean(spark, d), SPEC)
+
+
+def calibrated_bounds(spark: SparkSession, d: str) -> DataFrame:
+    """Planning bounds sized by the run's errors in earlier months, with their coverage."""
+    return eval_ops.calibrated_bounds(_allocation(spark, d), allocation_hindsight(spark, d), SPEC)
+
+
+# ---------------------------------------------------------------- kits on hand
+
+def kit_stock_ledger(spark: SparkSession, d: str) -> DataFrame:
+    """Each district's monthly balance of kits from real deliveries and needs."""
+    return kit_ops.kit_stock_ledger(read_table(spark, d, DELIVERIES), _clean(spark, d), SPEC)
+
+
+def plan_kit_transfers(spark: SparkSession, d: str) -> DataFrame:
+    """Which districts send spare kits where, so that shortages are covered over the least distance."""
+    return kit_ops.plan_kit_transfers(_allocation(spark, d), kit_stock_ledger(spark, d), SPEC)

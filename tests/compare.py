@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("circle_months", "circle_revisions", "district_centroids", "circle_forecasts", "model_runs",
-          "run_importances")
+          "run_importances", "kit_deliveries")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
