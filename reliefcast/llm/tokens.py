@@ -27,8 +27,8 @@ def _bound() -> re.Pattern:
     return re.compile(f"['\x1c-\x1f\u03a3\u0130{unknown}]")
 
 
-#: Parts whose ids a worker remembers; it starts anew when there are more.
-MOST_PARTS = 1_000_000
+#: Parts whose ids a worker remembers, about 100 MB; it starts anew when there are more.
+MOST_PARTS = 250_000
 
 
 class TextEncoder:
