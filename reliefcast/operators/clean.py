@@ -2,10 +2,10 @@
 
 The raw panel arrives with text in numeric columns, spelling variants of the
 group, three spellings of the period, exact copies and conflicting repeats.
-Cleaning is a narrow per-row step followed by one aggregation that collapses
-copies (combined on the map side, so a huge group of copies never lands whole
-in one task) and one window, keyed by entity, that marks conflicting repeats.
-The same entity-keyed exchange then serves the lag and rolling features.
+Cleaning is a narrow per-row step. Only the rows of circle-months that occur
+more than once are shuffled then: one aggregation collapses copies (combined on
+the map side, so a huge group of copies never lands whole in one task) and one
+window, keyed by entity, marks conflicting repeats.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import types as T
 from reliefcast.functions.scalars import (
     column, canonical_group, coerce_to_number, kits_for, period_key, period_start, safe_ratio,
 )
-from reliefcast.sources.tables import require_columns
+from reliefcast.sources.tables import ensure_checkpoint_dir, require_columns
 from reliefcast.spec import DEFAULT_SPEC, PanelSpec
 
 COPIES = "_copies"
 VARIANTS = "_variants"
+#: Up to so many repeated circle-months are sent to every task, as hashes of 8 bytes, so that the panel stays in place.
+SENT_KEYS = 2_000_000
 
 
 def _is_text(df: DataFrame, name: str) -> bool:
@@ -108,16 +110,28 @@ def distinct_rows(cleaned: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     """Collapse identical cleaned rows, counting copies and variants per entity-month.
 
     ``_copies`` counts the raw rows behind each distinct row; ``_variants``
-    counts the distinct rows of its entity-month. The aggregation combines
-    copies before the shuffle; the variant count is a peer-row window keyed
-    by entity and ordered by date, so the lag features that follow reuse its
-    exchange and sort.
+    counts the distinct rows of its entity-month. A first pass over hashes of
+    the entity-months finds those that may repeat; all other rows are distinct
+    as they are and aren't shuffled. Two entity-months with the same hash only
+    take the longer way.
     """
-    keys = [column(c) for c in cleaned.columns]
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    hashed = F.xxhash64(column(spec.entity), column(spec.date))
+    repeated = (cleaned.select(hashed.alias("_hash")).groupBy("_hash").count()
+                .where("count > 1").select("_hash").checkpoint())
+    if repeated.count() <= SENT_KEYS:
+        repeated = F.broadcast(repeated)
+    # Grouping turns -0.0 into 0.0; adding 0.0 does the same for rows that aren't grouped.
+    doubles = {name for name, kind in cleaned.dtypes if kind == "double"}
+    single = cleaned.join(repeated, hashed == repeated["_hash"], "left_anti").select(
+        *[(column(c) + F.lit(0.0)).alias(c) if c in doubles else column(c) for c in cleaned.columns],
+        F.lit(1).cast("long").alias(COPIES), F.lit(1).cast("long").alias(VARIANTS))
     peers = (Window.partitionBy(spec.entity).orderBy(spec.date)
              .rangeBetween(Window.currentRow, Window.currentRow))
-    return (cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias(COPIES))
-            .withColumn(VARIANTS, F.count(F.lit(1)).over(peers)))
+    several = (cleaned.join(repeated, hashed == repeated["_hash"], "left_semi")
+               .groupBy(*[column(c) for c in cleaned.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+               .withColumn(VARIANTS, F.count(F.lit(1)).over(peers)))
+    return single.unionByName(several)
 
 
 def clean_panel_from(distinct: DataFrame) -> DataFrame:

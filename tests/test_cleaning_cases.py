@@ -59,6 +59,20 @@ def test_copies_collapse_and_conflicts_are_quarantined(spark):
     assert sorted(r["mean_rain"] for r in aside.collect()) == ["1", "2"]
 
 
+def test_only_rows_of_repeated_months_are_shuffled(spark, scratch):
+    from panel_rows import RAW_SCHEMA
+    # made-up circles with one row a month, but for the first, which has a copy and a conflicting row
+    rows = [(f"C{i}", "east", "2024_01", "-0", 1.0, 10.0, "5") for i in [*range(500), 0]]
+    rows.append(("C0", "east", "2024_01", "7", 1.0, 10.0, "5"))
+    distinct = clean.distinct_rows(clean.clean_rows(spark.createDataFrame(rows, RAW_SCHEMA), SMALL_SPEC), SMALL_SPEC)
+    single = distinct.where(F.col(clean.VARIANTS) == 1)
+    assert single.count() == 499 and {str(r[0]) for r in single.select("mean_rain").collect()} == {"0.0"}
+    assert sorted(tuple(r) for r in distinct.where("object_id = 'C0'").select("mean_rain", "_copies", "_variants").collect()) == [
+        (0.0, 2, 2), (7.0, 1, 2)]
+    plan = distinct._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union") and "LeftAnti" in plan.split("Window")[0]
+
+
 def test_month_gaps_count_back_to_the_previous_reported_month(spark):
     from panel_rows import RAW_SCHEMA
     rows = [("G", "x", p, "1", 1.0, 1.0, "0") for p in ("2024_01", "2024_04", "2024_05", "2024_07")]
