@@ -20,7 +20,7 @@ EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent. 'NaN', 'Infinity', '1,204' do not match.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A month key: four-digit year, '_' or '-', then a one- or two-digit month.
 PERIOD_TEXT = r"^([0-9]{4})[_-]([0-9]{1,2})\z"
@@ -49,7 +49,9 @@ def canonical_group(c: Column) -> Column:
 def text_to_number(c: Column) -> Column:
     """Read text as a double when, trimmed, it is a decimal number; else 0."""
     t = strip_white_space(c)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double")).otherwise(F.lit(0.0))
+    # Most text needs no trimming, which takes far longer than the test whether it is a number.
+    return (F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
+            .when(t.rlike(DECIMAL_NUMBER), t.try_cast("double")).otherwise(F.lit(0.0)))
 
 
 def number_or_zero(c: Column) -> Column:

@@ -45,6 +45,7 @@ class StagePaths:
     def __init__(self, root: str):
         self.root = root
         self.training = os.path.join(root, "training_table")
+        self.delivered = os.path.join(root, "delivered_rows")
         self.distinct = os.path.join(root, "distinct_rows")
         self.quarantine = os.path.join(root, "quarantine")
         self.forecast_input = os.path.join(root, "forecast_input")
@@ -198,7 +199,9 @@ def import_raw_csv(spark: SparkSession, delivery: str, paths: StagePaths, spec:
     raw = read_raw_csv(spark, delivery)
     require_columns(raw, [spec.entity, spec.group, spec.period, spec.area, spec.population, spec.target_source,
                           *spec.drivers], "CSV delivery")
-    raw = raw.withColumn(spec.entity, F.coalesce(spec.entity, F.lit("nan")))
+    # The text is parsed once; every later step reads only the columns it needs.
+    write_table(raw.withColumn(spec.entity, F.coalesce(spec.entity, F.lit("nan"))), paths.delivered)
+    raw = spark.read.parquet(paths.delivered)
     write_table(clean.distinct_rows(clean.clean_rows(raw, spec), spec), paths.distinct)
     distinct = spark.read.parquet(paths.distinct)
     write_table(clean.quarantined_rows(raw, clean.conflicting_keys(distinct, spec), spec), paths.quarantine)

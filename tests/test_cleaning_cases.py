@@ -98,3 +98,22 @@ def test_normalize_keys_is_idempotent_and_ignores_case_and_edge_space(spark):
     twice = once.select(canonical_group(F.col("d")).alias("d"))
     assert [r[0] for r in once.collect()] == ["KÁLIGAON", "KÁLIGAON", "NAN", "DIMA  HASAO"]
     assert [r[0] for r in twice.collect()] == [r[0] for r in once.collect()]
+
+
+def test_text_numbers_are_read_with_and_without_white_space_around_them(spark):
+    from reliefcast.functions.scalars import text_to_number
+    texts = ["5", " 5", "5\n", "5\u0085", "\u00a05\u2028", "5 5", "5x", "", None, "-.5e1"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(text_to_number(F.col("t")))
+    assert [r[0] for r in got.collect()] == [5.0, 5.0, 5.0, 5.0, 5.0, 0.0, 0.0, 0.0, 0.0, -5.0]
+
+
+def test_a_delivery_is_parsed_once_and_gives_the_same_panel(spark, scratch):
+    from reliefcast.plans import monthly
+    from reliefcast.sources.tables import write_csv
+    raw, paths = case_panel(spark), monthly.StagePaths(f"{scratch}/out")
+    write_csv(raw, f"{scratch}/delivery")
+    imported = monthly.import_raw_csv(spark, f"{scratch}/delivery", paths, SMALL_SPEC)
+    assert spark.read.parquet(paths.delivered).count() == raw.count()
+    keys = ["object_id", "date", "kits_required"]
+    assert sorted(map(tuple, imported.select(*keys).collect())) == sorted(
+        map(tuple, clean.clean_panel(raw, SMALL_SPEC).select(*keys).collect()))
