@@ -2,10 +2,11 @@
 
 The raw panel arrives with text in numeric columns, spelling variants of the
 group, three spellings of the period, exact copies and conflicting repeats.
-Cleaning is a narrow per-row step. Only the rows of circle-months that occur
-more than once are shuffled then: one aggregation collapses copies (combined on
-the map side, so a huge group of copies never lands whole in one task) and one
-window, keyed by entity, marks conflicting repeats.
+Cleaning is a narrow per-row step. One aggregation over the circle-months that
+occur more than once then collapses copies (combined on the map side, so a huge
+group of copies never lands whole in one task) and one window, keyed by entity,
+marks conflicting repeats. The same entity-keyed exchange then serves the lag
+and rolling features.
 """
 
 from __future__ import annotations
@@ -112,7 +113,9 @@ def distinct_rows(cleaned: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     ``_copies`` counts the raw rows behind each distinct row; ``_variants``
     counts the distinct rows of its entity-month. A first pass over hashes of
     the entity-months finds those that may repeat; all other rows are distinct
-    as they are and aren't shuffled. Two entity-months with the same hash only
+    as they are and aren't grouped. The variant count is a peer-row window keyed
+    by entity and ordered by date, so the lag features that follow reuse its
+    exchange and sort. Two entity-months with the same hash only
     take the longer way.
     """
     ensure_checkpoint_dir(cleaned.sparkSession)
@@ -125,13 +128,12 @@ def distinct_rows(cleaned: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     doubles = {name for name, kind in cleaned.dtypes if kind == "double"}
     single = cleaned.join(repeated, hashed == repeated["_hash"], "left_anti").select(
         *[(column(c) + F.lit(0.0)).alias(c) if c in doubles else column(c) for c in cleaned.columns],
-        F.lit(1).cast("long").alias(COPIES), F.lit(1).cast("long").alias(VARIANTS))
+        F.lit(1).cast("long").alias(COPIES))
     peers = (Window.partitionBy(spec.entity).orderBy(spec.date)
              .rangeBetween(Window.currentRow, Window.currentRow))
     several = (cleaned.join(repeated, hashed == repeated["_hash"], "left_semi")
-               .groupBy(*[column(c) for c in cleaned.columns]).agg(F.count(F.lit(1)).alias(COPIES))
-               .withColumn(VARIANTS, F.count(F.lit(1)).over(peers)))
-    return single.unionByName(several)
+               .groupBy(*[column(c) for c in cleaned.columns]).agg(F.count(F.lit(1)).alias(COPIES)))
+    return single.unionByName(several).withColumn(VARIANTS, F.count(F.lit(1)).over(peers))
 
 
 def clean_panel_from(distinct: DataFrame) -> DataFrame:

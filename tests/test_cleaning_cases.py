@@ -59,7 +59,7 @@ def test_copies_collapse_and_conflicts_are_quarantined(spark):
     assert sorted(r["mean_rain"] for r in aside.collect()) == ["1", "2"]
 
 
-def test_only_rows_of_repeated_months_are_shuffled(spark, scratch):
+def test_only_rows_of_repeated_months_are_grouped(spark, scratch):
     from panel_rows import RAW_SCHEMA
     # made-up circles with one row a month, but for the first, which has a copy and a conflicting row
     rows = [(f"C{i}", "east", "2024_01", "-0", 1.0, 10.0, "5") for i in [*range(500), 0]]
@@ -70,7 +70,8 @@ def test_only_rows_of_repeated_months_are_shuffled(spark, scratch):
     assert sorted(tuple(r) for r in distinct.where("object_id = 'C0'").select("mean_rain", "_copies", "_variants").collect()) == [
         (0.0, 2, 2), (7.0, 1, 2)]
     plan = distinct._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.lstrip().startswith("Union") and "LeftAnti" in plan.split("Window")[0]
+    single, several = plan.split("Union")[1].split("LeftAnti")
+    assert "Aggregate" not in single and several.index("Aggregate") < several.index("LeftSemi")
 
 
 def test_month_gaps_count_back_to_the_previous_reported_month(spark):
