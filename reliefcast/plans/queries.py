@@ -373,17 +373,16 @@ def filter_forecast(spark: SparkSession, d: str) -> DataFrame:
                        "risk_level", "current_stock_kits", "shortage_kits", "recommended_action")
 
 
-def _view_rows(spark, d):
-    a = _allocation(spark, d)
-    return a.where((F.col("model_run") == VIEW_RUN) & (F.col("date") == F.to_date(F.lit(VIEW_DATE))))
+def _view_rows(allocation):
+    return allocation.where((F.col("model_run") == VIEW_RUN) & (F.col("date") == F.to_date(F.lit(VIEW_DATE))))
 
 
 def map_points(spark: SparkSession, d: str) -> DataFrame:
-    return report_ops.map_points(_view_rows(spark, d))
+    return report_ops.map_points(_view_rows(_allocation(spark, d)))
 
 
 def forecast_kpis(spark: SparkSession, d: str) -> DataFrame:
-    return report_ops.forecast_kpis(_view_rows(spark, d), _runs(spark, d), VIEW_RUN)
+    return report_ops.forecast_kpis(_view_rows(_allocation(spark, d)), _runs(spark, d), VIEW_RUN)
 
 
 def forecast_domains(spark: SparkSession, d: str) -> DataFrame:
@@ -448,7 +447,7 @@ def group_history(spark: SparkSession, d: str) -> DataFrame:
     if not path_exists(spark, f"{d}/{RAW_PANEL}.parquet"):
         return spark.createDataFrame([], "district string, date date, mean_rain double, inundation_pct double, "
                                          "kits_required long")
-    return report_ops.group_history(_training(spark, d), SPEC)
+    return report_ops.group_history(_clean(spark, d), SPEC)
 
 
 def flood_episodes(spark: SparkSession, d: str) -> DataFrame:
@@ -464,11 +463,24 @@ def publish_reports(spark: SparkSession, d: str) -> DataFrame:
     """
     if not path_exists(spark, f"{d}/{FORECASTS}.parquet"):
         raise FileNotFoundError(f"no scored forecasts to report on: {d}/{FORECASTS}.parquet doesn't exist")
-    root, rows = _paths(spark, "publish_reports", d).root, []
-    for report in (forecast_domains, forecast_kpis, map_points, top_need, forecast_table, group_history, top_drivers):
-        path = os.path.join(root, report.__name__)
-        write_table(report(spark, d), path)
-        rows.append((report.__name__, spark.read.parquet(path).count()))
+    paths, rows = _paths(spark, "publish_reports", d), []
+    # Five reports read the allocation; it has a row per run, month and district only.
+    write_table(_allocation(spark, d), paths.allocation)
+    allocation = spark.read.parquet(paths.allocation)
+    view = _view_rows(allocation)
+    reports = {
+        "forecast_domains": report_ops.forecast_domains(allocation),
+        "forecast_kpis": report_ops.forecast_kpis(view, _runs(spark, d), VIEW_RUN),
+        "map_points": report_ops.map_points(view),
+        "top_need": report_ops.top_need(allocation),
+        "forecast_table": report_ops.forecast_table(allocation),
+        "group_history": group_history(spark, d),
+        "top_drivers": top_drivers(spark, d),
+    }
+    for name, report in reports.items():
+        path = os.path.join(paths.root, name)
+        write_table(report, path)
+        rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "report string, rows long")
 
 

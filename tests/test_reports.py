@@ -36,3 +36,10 @@ def test_reports_of_all_tables_and_again(spark, data_root):
 def test_missing_forecasts_are_named(spark, scratch):
     with pytest.raises(FileNotFoundError, match="circle_forecasts"):
         queries.publish_reports(spark, scratch)
+
+
+def test_reports_share_one_allocation(spark, data_root, monkeypatch):
+    calls, allocate = [], queries._allocation
+    monkeypatch.setattr(queries, "_allocation", lambda *a: calls.append(a) or allocate(*a))
+    queries.publish_reports(spark, os.path.join(data_root, "sf0.001"))
+    assert len(calls) == 1
