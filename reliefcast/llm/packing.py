@@ -36,15 +36,15 @@ def token_pieces(docs: DataFrame, tokenizer: str | Path, length: int = 4096, end
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
 
     def run(batches):
-        encode = encoder(definition.value)
+        encode = encoder(definition.value).encode
         last = np.array([end], "<u4").tobytes()
         names = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
         kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
         for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+            for part in (batch.slice(i, 32) for i in range(0, batch.num_rows, 32)):
                 rows, of = [], []
-                for row, text in enumerate(part.column("text")):
-                    data = encode(text.as_py() or "") + last
+                for row, data in enumerate(encode([text or "" for text in part.column("text").to_pylist()])):
+                    data += last
                     for piece, at in enumerate(range(0, len(data), 4 * length)):
                         ids = data[at:at + 4 * length]
                         of.append(row)

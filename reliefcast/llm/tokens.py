@@ -6,7 +6,7 @@ import os
 import re
 import sys
 from functools import cache
-from itertools import groupby
+from itertools import groupby, islice
 from unicodedata import category, is_normalized
 
 import numpy as np
@@ -27,7 +27,8 @@ def _bound() -> re.Pattern:
     return re.compile(f"['\x1c-\x1f\u03a3\u0130{unknown}]")
 
 
-#: Parts whose ids a worker remembers, about 100 MB; it starts anew when there are more.
+#: Parts, and what lies between white space, whose ids a worker remembers; about 100 MB. When there are more, it keeps the
+#: half that it met first: frequent ones are among them.
 MOST_PARTS = 250_000
 
 
@@ -48,30 +49,56 @@ class TextEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         probe = "Ab-cd, EF12  gh_i .J\tk(lm)."
-        self.in_parts = self._joined(probe) == self._encode([probe])[0]
+        self.comma = self._encode([","])[0]
+        self.in_parts = self._joined([probe]) == self._encode([probe])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _joined(self, text: str) -> bytes:
-        parts = _PART.findall(text.lower())
-        new = list(set(parts).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > MOST_PARTS:
-                self.known.clear()
-                new = list(set(parts))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, parts))
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode runs of letters and digits in one go, with commas between them."""
+        data = self._encode([",".join(words) + ","])[0]
+        ends = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == np.frombuffer(self.comma, "<u4")[0])).tolist()
+        if len(self.comma) != 4 or len(ends) != len(words):  # the tokenizer doesn't part them at commas
+            return self._encode(words)
+        return [data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+
+    def _joined(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > MOST_PARTS:
+            self.known = dict(islice(self.known.items(), MOST_PARTS // 2))
+        found = [text.lower().split() for text in texts]
+        new = set().union(*found).difference(self.known)
+        mixed = {chunk: _PART.findall(chunk) for chunk in new if not chunk.isalnum()}
+        new = new.difference(mixed).union(*mixed.values()).difference(self.known)
+        words, signs = [p for p in new if p.isalnum()], [p for p in new if not p.isalnum()]
+        for some, encode in ((words, self._encode_words), (signs, self._encode)):
+            if some:
+                self.known.update(zip(some, encode(some)))
+        ids = self.known.__getitem__
+        self.known.update([(chunk, b"".join(map(ids, parts))) for chunk, parts in mixed.items()])
+        return [b"".join(map(ids, chunks)) for chunks in found]
 
     def __call__(self, text: str) -> bytes:
-        if not self.in_parts or any(t in text for t in self.special) or not is_normalized("NFC", text):
-            return self._encode([text])[0]
-        unusual = set(_bound().findall("".join(set(text))))
-        if not unusual:
-            return self._joined(text)
-        # Words with such characters are encoded whole; white space always parts them.
-        return b"".join(self._joined(w) if unusual.isdisjoint(w) else self._encode([w])[0]
-                        for w in re.findall(r"(?:[^\s]|[\x1c-\x1f])+", text))
+        return self.encode([text])[0]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Many texts at once take less time than one by one."""
+        out, plain = [b""] * len(texts), []
+        for i, text in enumerate(texts):
+            if not self.in_parts or any(t in text for t in self.special) or not is_normalized("NFC", text):
+                out[i] = self._encode([text])[0]
+                continue
+            unusual = set(_bound().findall("".join(set(text))))
+            if not unusual:
+                plain.append(i)
+                continue
+            # Words with such characters are encoded whole; white space always parts them.
+            words = re.findall(r"(?:[^\s]|[\x1c-\x1f])+", text)
+            usual = iter(self._joined([w for w in words if unusual.isdisjoint(w)]))
+            out[i] = b"".join(next(usual) if unusual.isdisjoint(w) else self._encode([w])[0] for w in words)
+        for i, data in zip(plain, self._joined([texts[i] for i in plain])):
+            out[i] = data
+        return out
 
 
 _encoders: dict[int, TextEncoder] = {}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reliefcast.llm import tokens
 from reliefcast.llm.grouping import Packer
 from reliefcast.llm.packing import pack_pieces, token_pieces
 from reliefcast.llm.tokens import TextEncoder
@@ -38,6 +39,18 @@ def test_every_character_next_to_letters_and_signs(tokenizer):
             assert np.frombuffer(encode(text), "<u4").tolist() == expected.ids, ascii(text)
 
 
+def test_frequent_words_are_encoded_once(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_PARTS", 40)
+    encode, seen = TextEncoder(open(TOKENIZER).read()), []
+    plain = encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda texts: seen.extend(texts) or plain(texts))
+    for i in range(100):
+        text = f"often again {'x' * (i + 1)} rare{'y' * i}, z"
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encode.known) <= 50
+    assert sum("often" in text for text in seen) == 1
+
+
 def check_places(rows, capacity):
     """Each sequence is filled from 0 without gaps, up to the capacity; returns the number of sequences."""
     sequences = {}
