@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .grouping import Packer
 from .scratch import read_table, stored
@@ -22,13 +23,13 @@ BINS = 1 << 24
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | Path, length: int = 4096, end: int = 1, id_col: str = "doc_id",
-                 text_col: str = "text", with_ids: bool = False) -> DataFrame:
+                 text_col: str = "text", with_ids: bool = False, squeeze: bool = False) -> DataFrame:
     """Tokenize whole texts, add the id ``end`` to each, and cut those over ``length`` ids into pieces.
 
     One row per piece: the id column, ``piece`` from 0, ``start`` (ids before
     it), ``length`` and ``ids_crc32`` over its little-endian 32-bit ids, and
-    with ``with_ids`` the ``ids`` themselves. A null text counts as empty, which
-    is a piece of one id. ``tokenizer`` is a JSON file whose tokenizer drops
+    with ``with_ids`` the ``ids`` themselves, or with ``squeeze`` as
+    :func:`squeezed` makes them. A null text counts as empty, which is a piece of one id. ``tokenizer`` is a JSON file whose tokenizer drops
     white space; only the driver reads it. Null and repeated document ids are
     kept as they are.
     """
@@ -39,7 +40,8 @@ def token_pieces(docs: DataFrame, tokenizer: str | Path, length: int = 4096, end
         encode = encoder(definition.value).encode
         last = np.array([end], "<u4").tobytes()
         names = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary() if squeeze else pa.list_(pa.int32())]
+        pack = squeezed if squeeze else np.array
         for batch in batches:
             for part in (batch.slice(i, 32) for i in range(0, batch.num_rows, 32)):
                 rows, of = [], []
@@ -49,12 +51,14 @@ def token_pieces(docs: DataFrame, tokenizer: str | Path, length: int = 4096, end
                         ids = data[at:at + 4 * length]
                         of.append(row)
                         rows.append((piece, at // 4, len(ids) // 4, crc32(ids),
-                                     *[np.frombuffer(ids, "<u4").astype("i4")] * with_ids))
+                                     *[pack(np.frombuffer(ids, "<i4")) for _ in range(with_ids)]))
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(of)), *columns], names=names)
 
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" 
+    if with_ids:
+        schema += ", ids binary" if squeeze else ", ids array<int>"
     return texts.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
@@ -85,7 +89,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, islands: int = 3, epoch
 def training_sequences(packed: DataFrame, ids: DataFrame, key: str = "key") -> DataFrame:
     """One row per sequence: ``sequence_id``, its ``length``, its token ``ids`` and the ``pieces`` they come from.
 
-    ``packed`` holds the placed pieces, ``ids`` the ``ids`` of each piece;
+    ``packed`` holds the placed pieces, ``ids`` the squeezed ``ids`` of each piece;
     ``key`` names a piece in both. ``pieces`` lists the other columns of
     ``packed`` by offset. A sequence is as long as its capacity at most, so no
     group grows with the corpus.
@@ -95,8 +99,29 @@ def training_sequences(packed: DataFrame, ids: DataFrame, key: str = "key") -> D
     rows = packed.join(ids.select(key, "ids").hint("merge"), key).groupBy("sequence_id").agg(
         F.sum("length").alias("length"), F.collect_list(piece).alias("all"))
     by_offset = F.array_sort("all", lambda a, b: (a["offset"] - b["offset"]).cast("int"))
-    return rows.withColumn("all", by_offset).select("sequence_id", "length", F.flatten("all.ids").alias("ids"),
+    rows = rows.withColumn("all", by_offset).select("sequence_id", "length", F.col("all.ids").alias("ids"),
                                                     F.col("all.piece").alias("pieces"))
+    whole = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())) if f.name == "ids" else f for f in rows.schema])
+    return rows.mapInArrow(_restore, whole)
+
+
+def squeezed(ids: np.ndarray) -> bytes:
+    """32-bit ids in little space: all their lower halves, then the upper ones, which are mostly zero."""
+    return compress(ids.astype("<i4").view("<u2").reshape(-1, 2).T.tobytes(), 1)
+
+
+def restored(data: bytes) -> np.ndarray:
+    """The ids that :func:`squeezed` made ``data`` from."""
+    return np.frombuffer(decompress(data), "<u2").reshape(2, -1).T.copy().view("<i4").ravel()
+
+
+def _restore(batches):
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+            rows = [np.concatenate([restored(x) for x in some]) for some in part.column(at).to_pylist()]
+            ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+            yield part.set_column(at, "ids", pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows))))
 
 
 def _evolved(pieces, capacity, islands, epochs, population, children, shard):

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from reliefcast.llm import tokens
 from reliefcast.llm.grouping import Packer
-from reliefcast.llm.packing import pack_pieces, token_pieces
+from reliefcast.llm.packing import pack_pieces, restored, squeezed, token_pieces, training_sequences
 from reliefcast.llm.tokens import TextEncoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -106,3 +106,17 @@ def test_crossing_keeps_every_document_once():
         one = packer.cross(one, other)
         assert sorted(i for b in one for i in b) == list(range(200))
         assert all(packer.fill(b) <= 100 for b in one)
+
+
+def test_ids_travel_compressed_and_arrive_whole(spark):
+    ids = np.array([0, 1, 49_407, 65_535, 65_536, 2 ** 31 - 1] + [7] * 1000, "i4")
+    assert restored(squeezed(ids)).tolist() == ids.tolist() and len(squeezed(ids)) < 100
+    placed = spark.createDataFrame([(1, 5, 2, 1), (2, 5, 0, 2), (3, 6, 0, 1)], "key long, sequence_id long, offset long, length long")
+    pieces = spark.createDataFrame([(k, bytearray(squeezed(np.array(x)))) for k, x in ((1, [70_000]), (2, [3, 4]), (3, [9]))],
+                                   "key long, ids binary")
+    out = training_sequences(placed, pieces).collect()
+    assert {r.sequence_id: (r.length, r.ids, [p.offset for p in r.pieces]) for r in out} == {
+        5: (3, [3, 4, 70_000], [0, 2]), 6: (1, [9], [0])}
+    docs = spark.createDataFrame([(1, "some words " * 500)], "doc_id long, text string")
+    plain, small = (token_pieces(docs, TOKENIZER, with_ids=True, squeeze=x).first() for x in (False, True))
+    assert restored(small.ids).tolist() == plain.ids and small[:-1] == plain[:-1]
